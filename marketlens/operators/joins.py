@@ -1,0 +1,32 @@
+"""Joining facts to small dimensions.
+
+A dimension is broadcast only after a bounded check proves it holds at most
+``max_rows`` rows (``limit(max_rows + 1).count()`` never reads more than that);
+otherwise the join is left to the planner, which shuffles both sides or lets
+adaptive execution switch strategy from runtime statistics.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A ticker -> attribute dimension of this many rows is a few tens of MB.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(
+    facts: DataFrame,
+    dim: DataFrame,
+    on: str | list[str],
+    how: str = "left",
+    max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``facts`` to ``dim``, broadcasting ``dim`` only when its size is proven small."""
+    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+    return facts.join(side, on, how)
