@@ -17,8 +17,10 @@ from marketlens.operators.reports import DEFAULT_TOP_N
 
 def latest_snapshot(gold: DataFrame, date_col: str = "date") -> DataFrame:
     """Rows on the single largest date; empty input gives no rows."""
-    latest = gold.agg(F.max(date_col).alias(date_col))
-    return gold.join(F.broadcast(latest), date_col, "left_semi")
+    latest = gold.agg(F.max(date_col).alias("_latest"))
+    return gold.join(F.broadcast(latest), F.col(date_col) == F.col("_latest"), "left_semi").select(
+        *gold.columns
+    )
 
 
 def _rsi_rows(snapshot: DataFrame) -> DataFrame:
