@@ -66,7 +66,7 @@ _OVER_GOLD = (
 # Queries whose statement reads the landed tables directly.
 _STANDALONE = (
     "bronze_landing", "bronze_from_wide", "silver_layer_null_only", "select_universe",
-    "close_totals_report", "silver_drop_counts",
+    "close_totals_report", "silver_drop_counts", "bronze_upsert_latest",
 )
 _OVER_SECONDS = ("resample_minute_bars", "resample_daily_bars")
 
