@@ -79,6 +79,45 @@ def whole_volume(c: str = "volume") -> Column:
     return F.when(F.isnan(F.col(c)), F.lit(None)).otherwise(F.col(c).try_cast("long"))
 
 
+# Vendor column names of a per-ticker price download and their landed names.
+VENDOR_COLUMNS = {
+    "Date": "bar_time",
+    "Open": "open",
+    "High": "high",
+    "Low": "low",
+    "Close": "close",
+    "Adj Close": "adj_close",
+    "Volume": "volume",
+    "ticker": "ticker",
+}
+
+
+def normalize_columns(bars: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Keep the vendor's eight columns under snake-case names (``Adj Close`` -> ``adj_close``).
+
+    Numbers become doubles; the vendor's ``Date`` becomes ``bar_time``.
+    """
+    mapping = mapping or VENDOR_COLUMNS
+    present = [c for c in mapping if c in bars.columns]
+    cols = []
+    for source in present:
+        target = mapping[source]
+        c = F.col(f"`{source}`")
+        if target in NUMBER_FIELDS:
+            c = c.cast("double")
+        elif target == "bar_time":
+            c = c.cast("timestamp")
+        cols.append(c.alias(target))
+    return bars.select(*cols)
+
+
+def close_prices(bars: DataFrame, close_col: str = "close") -> DataFrame:
+    """Non-NULL ``(ticker, close)`` pairs; NaN is not NULL and stays."""
+    return bars.where(F.col("ticker").isNotNull() & F.col(close_col).isNotNull()).select(
+        "ticker", F.col(close_col).alias("close")
+    )
+
+
 def normalize_bars(bars: DataFrame) -> DataFrame:
     """Landed names and types to silver's: snake-case, UTC ``date``, whole volume."""
     return bars.select(

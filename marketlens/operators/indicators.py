@@ -229,3 +229,90 @@ def add_indicators_blocked(
 def gold_from_silver(silver: DataFrame, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
     """Silver's nine columns followed by the indicators, per ticker by date."""
     return add_indicators(silver, ("ticker",), "date", periods)
+
+
+# ---- single indicators ----------------------------------------------------
+#
+# Each adds one indicator group on its own, with the same rules as the full
+# set.  Chained, they give the same values as :func:`add_indicators`; the full
+# set is preferred for gold because it plans all frames in one window pass.
+
+
+def _series(partition_by, order_by) -> Window:
+    return Window.partitionBy(*partition_by).orderBy(order_by)
+
+
+def add_returns(
+    df: DataFrame, price: str = "close", partition_by=("ticker",), order_by: str = "date"
+) -> DataFrame:
+    """``prev_close`` (previous row's price) and the simple ``daily_return``."""
+    w = _series(partition_by, order_by)
+    out = df.withColumn("prev_close", F.lag(price).over(w))
+    return out.withColumn("daily_return", safe_div(F.col(price) - F.col("prev_close"), F.col("prev_close")))
+
+
+def add_sma(
+    df: DataFrame, period: int = 20, price: str = "close", partition_by=("ticker",), order_by: str = "date"
+) -> DataFrame:
+    """``sma_<period>``: mean price over the current row and ``period`` preceding rows."""
+    w = _series(partition_by, order_by).rowsBetween(-period, Window.currentRow)
+    return df.withColumn(f"sma_{period}", F.avg(price).over(w))
+
+
+def add_rsi(
+    df: DataFrame, period: int = 14, price: str = "close", partition_by=("ticker",), order_by: str = "date"
+) -> DataFrame:
+    """``close_delta``, ``gain``, ``loss``, ``avg_gain``, ``avg_loss``, ``rs`` and ``rsi``.
+
+    Averages are simple means over the current row and ``period`` preceding
+    rows; the first row counts as zero gain and zero loss.  With no loss in
+    the frame ``rs`` and ``rsi`` are NULL.
+    """
+    w = _series(partition_by, order_by)
+    frame = w.rowsBetween(-period, Window.currentRow)
+    out = df.withColumn("close_delta", F.col(price) - F.lag(price).over(w))
+    delta = F.col("close_delta")
+    out = out.withColumns(
+        {
+            "gain": F.when(delta > 0, delta).otherwise(F.lit(0.0)),
+            "loss": F.when(delta < 0, -delta).otherwise(F.lit(0.0)),
+        }
+    )
+    out = out.withColumns({"avg_gain": F.avg("gain").over(frame), "avg_loss": F.avg("loss").over(frame)})
+    out = out.withColumn("rs", safe_div(F.col("avg_gain"), F.col("avg_loss")))
+    return out.withColumn("rsi", F.lit(100.0) - safe_div(F.lit(100.0), F.lit(1.0) + F.col("rs")))
+
+
+def add_volatility(
+    df: DataFrame, period: int = 20, returns: str = "daily_return", partition_by=("ticker",), order_by: str = "date"
+) -> DataFrame:
+    """``volatility_<period>``: sample deviation of returns over the frame (not annualised)."""
+    w = _series(partition_by, order_by).rowsBetween(-period, Window.currentRow)
+    return df.withColumn(f"volatility_{period}", F.stddev_samp(returns).over(w))
+
+
+def add_zscore(
+    df: DataFrame,
+    period: int = 20,
+    threshold: float = 2.0,
+    returns: str = "daily_return",
+    partition_by=("ticker",),
+    order_by: str = "date",
+) -> DataFrame:
+    """``mean_return``, ``std_return``, ``z_score`` and ``anomaly_flag``."""
+    w = _series(partition_by, order_by).rowsBetween(-period, Window.currentRow)
+    out = df.withColumns(
+        {"mean_return": F.avg(returns).over(w), "std_return": F.stddev_samp(returns).over(w)}
+    )
+    out = out.withColumn("z_score", safe_div(F.col(returns) - F.col("mean_return"), F.col("std_return")))
+    return out.withColumn("anomaly_flag", anomaly_flag(F.col("z_score"), threshold))
+
+
+def add_price_features(df: DataFrame) -> DataFrame:
+    """``daily_range`` = (high - low) / close and ``price_change`` = (close - open) / open."""
+    return df.withColumns(
+        {
+            "daily_range": safe_div(F.col("high") - F.col("low"), F.col("close")),
+            "price_change": safe_div(F.col("close") - F.col("open"), F.col("open")),
+        }
+    )

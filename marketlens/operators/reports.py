@@ -235,11 +235,9 @@ def preview(gold: DataFrame, n: int = PREVIEW_ROWS, keys: tuple[str, ...] = ("ti
 
 def close_totals(bronze: DataFrame) -> DataFrame:
     """Sum of raw close per ticker over non-NULL close (a NaN close makes the sum NaN)."""
-    return (
-        bronze.where(F.col("ticker").isNotNull() & F.col("close").isNotNull())
-        .groupBy("ticker")
-        .agg(F.sum("close").alias("sum_close"))
-    )
+    from marketlens.operators.cleaning import close_prices
+
+    return close_prices(bronze).groupBy("ticker").agg(F.sum("close").alias("sum_close"))
 
 
 def ticker_overview(gold: DataFrame) -> DataFrame:

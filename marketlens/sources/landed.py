@@ -57,6 +57,17 @@ def in_window(
     return bars.where((t >= _utc_literal(start)) & (t < _utc_literal(end)))
 
 
+def sector_dimension(spark: SparkSession, mapping) -> DataFrame:
+    """A ``(ticker, sector)`` table from a dict, a list of pairs or a DataFrame.
+
+    The schema is explicit, so an empty mapping still gives typed columns.
+    """
+    if isinstance(mapping, DataFrame):
+        return mapping.select(F.col("ticker").cast("string"), F.col("sector").cast("string"))
+    pairs = list(mapping.items()) if isinstance(mapping, dict) else list(mapping)
+    return spark.createDataFrame(pairs, SECTOR_MAP)
+
+
 def universe_members(universes: DataFrame, universe: str) -> DataFrame:
     """Distinct member tickers of one named universe (exact match)."""
     return (
