@@ -62,8 +62,12 @@ def stream_minute_bars(
     lateness: str = DEFAULT_LATENESS,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Minute bars to a file sink and late rows to quarantine; returns the bars."""
-    feed = read_feed(spark, landing_dir, files_per_batch)
+    """Minute bars to a file sink and late rows to quarantine; returns the bars.
+
+    Quarantine is a stateless filter, so its query takes whatever has landed
+    in one batch; ``files_per_batch`` paces the stateful minute-bar query.
+    """
+    feed = read_feed(spark, landing_dir)
     late = (
         feed.where(~on_time(lateness))
         .writeStream.format("parquet")
