@@ -306,3 +306,36 @@ def report_columns(gold: DataFrame) -> DataFrame:
 
 def gold_columns(df: DataFrame) -> DataFrame:
     return df.select(*GOLD_COLUMNS)
+
+
+def max_drawdown(gold: DataFrame, price: str = "close") -> DataFrame:
+    """Per ticker, the deepest fall of the price from its running peak.
+
+    ``max_drawdown`` is ``min(price / running_peak - 1)`` (0 when the price
+    never fell, NULL when the peak is 0 throughout); ``peak_date`` is the
+    latest date on which the running peak at the trough was reached, and
+    ``trough_date`` the trough's date (the earliest when a depth recurs).  The running peak is a window
+    over each ticker's own series, bounded by the calendar, and the trough is
+    found with a partial aggregate.
+    """
+    w = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The peak's date: latest date holding the running maximum price.
+    peaked = gold.select("ticker", "date", price).withColumn(
+        "_peak", F.max(F.struct(F.col(price), F.col("date"))).over(w)
+    )
+    drawn = peaked.select(
+        "ticker",
+        "date",
+        F.col("_peak.date").alias("peak_date"),
+        F.try_divide(F.col(price), F.col(f"_peak.{price}")) - F.lit(1.0),
+    ).toDF("ticker", "date", "peak_date", "drawdown")
+    depth = F.struct(F.col("drawdown"), F.col("date"), F.col("peak_date"))
+    worst = drawn.groupBy("ticker").agg(
+        F.min(F.when(F.col("drawdown").isNotNull(), depth)).alias("_w"),
+    )
+    return worst.select(
+        "ticker",
+        F.col("_w.drawdown").alias("max_drawdown"),
+        F.col("_w.peak_date").alias("peak_date"),
+        F.col("_w.date").alias("trough_date"),
+    )

@@ -18,10 +18,8 @@ from marketlens.operators.cleaning import silver_from_landed
 from marketlens.operators.indicators import (
     DEFAULT_PERIODS,
     Periods,
-    add_indicators,
     add_indicators_blocked,
     gold_from_silver,
-    indicator_columns,
 )
 from marketlens.plans import bundles, layers
 from marketlens.plans.adhoc import adhoc_query as _adhoc
@@ -264,6 +262,10 @@ def dashboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return bundles.dashboard_page(gold(spark, data_dir))
 
 
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.max_drawdown(gold(spark, data_dir))
+
+
 def ticker_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ticker_overview(gold(spark, data_dir))
 

@@ -38,6 +38,10 @@ def gold_body(source: str = "silver", order: str = "date", sma: int = 20, rsi: i
 
 def _with(ctes: list[tuple[str, str]], body: str) -> str:
     parts = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in ctes)
+    lines = body.strip().splitlines()
+    while lines and lines[0].lstrip().startswith("--"):
+        lines.pop(0)
+    body = "\n".join(lines)
     if body.lstrip().upper().startswith("WITH "):
         return f"WITH {parts},\n{body.lstrip()[5:]}"
     return f"WITH {parts}\n{body}"
@@ -61,7 +65,7 @@ _OVER_GOLD = (
     "ticker_avg_return", "anomaly_counts", "anomaly_counts_by_sector", "top_zscores",
     "valid_row_count", "sample_per_bucket", "preview", "scan_report_columns", "ticker_overview",
     "universe_avg_return", "pairwise_correlation", "universe_correlation",
-    "sector_pair_correlation", "resample_weekly_bars",
+    "sector_pair_correlation", "resample_weekly_bars", "max_drawdown",
 )
 # Queries whose statement reads the landed tables directly.
 _STANDALONE = (

@@ -97,7 +97,8 @@ def score_ticker(
         recent = frame[-period:]
         last_close = close
     state.update((last_close, json.dumps(recent)))
-    yield pd.DataFrame(out, columns=[f.name for f in ALERT_SCHEMA.fields])
+    frame_out = pd.DataFrame(out, columns=[f.name for f in ALERT_SCHEMA.fields])
+    yield frame_out.astype({"close": "float64", "bar_return": "float64", "z_score": "float64"})
 
 
 def alerts_stream(minute_bars: DataFrame, period: int = 20, threshold: float = 2.0) -> DataFrame:

@@ -88,3 +88,18 @@ def test_union_fills_missing_columns(spark):
     assert rows[1]["adj_close"] is None and rows[1]["close"] == 2.0
     assert out.columns[-2:] == ["ticker", "ingested_at"]
     assert out.where(F.col("open").isNull()).count() == 3
+
+
+def test_max_drawdown_on_built_series(spark):
+    from marketlens.operators.reports import max_drawdown
+
+    d0 = dt.date(2024, 1, 1)
+    rows = [("A", d0 + dt.timedelta(days=i), c) for i, c in enumerate([10.0, 12.0, 9.0, 12.0, 6.0, 8.0])]
+    rows += [("B", d0 + dt.timedelta(days=i), c) for i, c in enumerate([1.0, 2.0, 3.0])]
+    rows += [("Z", d0 + dt.timedelta(days=i), c) for i, c in enumerate([0.0, 0.0])]
+    df = spark.createDataFrame(rows, "ticker string, date date, close double")
+    out = {r["ticker"]: r for r in max_drawdown(df).collect()}
+    assert out["A"]["max_drawdown"] == pytest.approx(-0.5)
+    assert (out["A"]["peak_date"], out["A"]["trough_date"]) == (d0 + dt.timedelta(days=3), d0 + dt.timedelta(days=4))
+    assert out["B"]["max_drawdown"] == 0.0 and out["B"]["trough_date"] == d0
+    assert out["Z"]["max_drawdown"] is None and out["Z"]["trough_date"] is None
