@@ -176,7 +176,9 @@ def add_indicators_blocked(
 
     Work per task is bounded by ``block_rows + halo`` whatever the length of
     one series, and the result equals :func:`add_indicators`.
-    ``order_by`` must be unique within a series.
+    ``order_by`` must be unique within a series.  ``df`` is read twice (for
+    the piece sizes and for the rows); pass a stored or checkpointed
+    DataFrame when computing it is expensive.
     """
     halo = periods.halo
     if block_rows <= halo:

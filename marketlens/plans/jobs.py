@@ -180,8 +180,12 @@ def daily_indicators_from_seconds(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def minute_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    minutes = resample.resample_minutes(second_bars(spark, data_dir)).select(
-        "ticker", "minute", "open", "high", "low", "close"
+    # The blocked windows read their input twice (per-day counts, then rows);
+    # checkpointing the minute bars keeps the one-second bars to one pass.
+    minutes = (
+        resample.resample_minutes(second_bars(spark, data_dir))
+        .select("ticker", "minute", "open", "high", "low", "close")
+        .checkpoint()
     )
     out = add_indicators_blocked(minutes, key="ticker", order_by="minute")
     return out.select(
@@ -259,7 +263,8 @@ def adhoc_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bundles.dashboard_page(gold(spark, data_dir))
+    # Ten sections read gold; compute it once.
+    return bundles.dashboard_page(gold(spark, data_dir).checkpoint())
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,19 +351,23 @@ def align_pair_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.align_pair_returns(g, a, b)
 
 
+def _returns(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    # The pair job reads its returns several times (roster, tile sizes, values).
+    return gold(spark, data_dir).select("ticker", "date", "daily_return", *extra).checkpoint()
+
+
 def pairwise_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlation.pairwise_correlation(gold(spark, data_dir).select("ticker", "date", "daily_return"))
+    return correlation.pairwise_correlation(_returns(spark, data_dir))
 
 
 def universe_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gold(spark, data_dir).select("ticker", "date", "daily_return")
     members = landed.universe_members(universes(spark, data_dir), CHECK_UNIVERSE)
-    return correlation.pairwise_correlation(g.join(members, "ticker", "left_semi"))
+    g = gold(spark, data_dir).select("ticker", "date", "daily_return")
+    return correlation.pairwise_correlation(g.join(members, "ticker", "left_semi").checkpoint())
 
 
 def sector_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    g = gold(spark, data_dir).select("ticker", "date", "daily_return", "sector")
-    return correlation.pairwise_correlation(g, group_col="sector")
+    return correlation.pairwise_correlation(_returns(spark, data_dir, "sector"), group_col="sector")
 
 
 def approx_return_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

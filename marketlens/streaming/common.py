@@ -1,4 +1,4 @@
-"""Shared pieces: the landed-feed source, batch-keyed outputs, a run helper."""
+"""Shared pieces: the landed-feed source, the on-time rule and a run helper."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketlens.schemas import LANDED_BARS, LANDED_COLUMNS
 
-BATCH = "batch"
 # A bar is on time when it lands at most this long after its bar time.
 DEFAULT_LATENESS = "10 minutes"
 
@@ -33,27 +32,3 @@ def run_available(writer: DataStreamWriter, path: str | None = None) -> Streamin
     if query.exception() is not None:
         raise query.exception()
     return query
-
-
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Store one micro-batch's output as partition ``batch=<id>`` of ``table``.
-
-    A replayed batch overwrites its own partition, so outputs are exactly once.
-    """
-    df.write.mode("overwrite").parquet(f"{table}/{BATCH}={batch_id}")
-
-
-def read_batches(spark: SparkSession, table: str, schema, before: int | None = None) -> DataFrame:
-    """Rows stored by :func:`write_batch`, optionally only of earlier batches."""
-    from pyspark.sql import types as T
-
-    full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
-    try:
-        df = spark.read.schema(full).option("basePath", table).parquet(f"{table}/{BATCH}=*")
-    except Exception as err:  # no batch stored yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], full)
-    if before is not None:
-        df = df.where(F.col(BATCH) < F.lit(before))
-    return df

@@ -1,21 +1,16 @@
 """Remove repeated deliveries from the one-second feed; set late rows aside.
 
 A row is on time when it lands within the lateness allowance of its bar
-time; late rows go to a quarantine table unchanged.  Among on-time rows the
-first delivery of each ``(ticker, bar_time)`` is kept.
+time; late rows go unchanged to a quarantine table.  Among on-time rows the
+earliest delivery of each ``(ticker, bar_time)`` is kept.
 
-Per micro-batch (``foreachBatch``):
-
-1. late rows are stored as the batch's quarantine partition;
-2. on-time rows are reduced to the earliest delivery per key (an aggregate);
-3. keys already emitted by earlier batches are removed with an anti-join that
-   reads only stored rows whose bar time can still repeat -- on-time rows of
-   this batch all have ``bar_time >= min(ingested_at) - allowance``;
-4. the rest is stored as the batch's result partition.
-
-Because the feed arrives in ``ingested_at`` order, the first emitted row of a
-key is its earliest delivery.  Outputs are keyed by batch id, so a replayed
-batch overwrites its own output.
+The result is a streaming aggregation: ``min(struct(ingested_at, ...))`` per
+key under a watermark of the allowance on ``bar_time``.  In append mode a key
+is written once, when the watermark passes it; an on-time row is never
+behind the watermark, because the feed arrives in ``ingested_at`` order.
+State holds only the keys of the last allowance of event time, and both
+outputs are file sinks with commit logs, so restarts neither lose nor
+repeat rows.
 """
 
 from __future__ import annotations
@@ -23,37 +18,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.cleaning import earliest_delivery
-from marketlens.schemas import LANDED_BARS, LANDED_COLUMNS
-from marketlens.streaming.common import (
-    DEFAULT_LATENESS,
-    on_time,
-    read_batches,
-    read_feed,
-    run_available,
-    write_batch,
-)
+from marketlens.schemas import LANDED_BARS, LANDED_COLUMNS, NUMBER_FIELDS
+from marketlens.streaming.common import DEFAULT_LATENESS, on_time, read_feed, run_available
 
 
-def dedupe_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, result: str, quarantine: str, lateness: str
-) -> None:
-    batch = batch.checkpoint(eager=True)
-    write_batch(batch.where(~on_time(lateness)), quarantine, batch_id)
-    timely = batch.where(on_time(lateness))
-    first = earliest_delivery(timely, ["ticker", "bar_time"])
-    horizon = timely.agg(F.min("ingested_at").alias("t")).first()["t"]
-    if horizon is None:
-        write_batch(first.select(*LANDED_COLUMNS), result, batch_id)
-        return
-    floor = F.lit(horizon) - F.expr(f"INTERVAL {lateness}")
-    seen = (
-        read_batches(spark, result, LANDED_BARS, before=batch_id)
-        .where(F.col("bar_time") >= floor)
-        .select("ticker", "bar_time")
+def dedupe_stream(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Earliest on-time delivery per ``(ticker, bar_time)`` of a streaming feed."""
+    first = F.min(F.struct(F.col("ingested_at"), *[F.col(c) for c in NUMBER_FIELDS])).alias("_first")
+    return (
+        feed.withWatermark("bar_time", lateness)
+        .where(on_time(lateness))
+        .groupBy("ticker", "bar_time")
+        .agg(first)
+        .select(
+            "bar_time",
+            *[F.col(f"_first.{c}").alias(c) for c in NUMBER_FIELDS],
+            "ticker",
+            F.col("_first.ingested_at").alias("ingested_at"),
+        )
     )
-    fresh = first.join(seen, ["ticker", "bar_time"], "left_anti")
-    write_batch(fresh.select(*LANDED_COLUMNS), result, batch_id)
 
 
 def stream_dedupe_bars(
@@ -65,17 +48,28 @@ def stream_dedupe_bars(
     lateness: str = DEFAULT_LATENESS,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Run the dedupe stream over everything landed; returns the result rows."""
-    writer = (
-        read_feed(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(
-            lambda df, bid: dedupe_batch(spark, df, bid, result, quarantine, lateness)
-        )
-        .option("checkpointLocation", checkpoint)
+    """Run the dedupe and quarantine streams over everything landed; returns the result rows.
+
+    Quarantine is a stateless filter and takes whatever has landed in one
+    batch; ``files_per_batch`` paces the stateful de-duplication.
+    """
+    late = (
+        read_feed(spark, landing_dir)
+        .where(~on_time(lateness))
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
+        .outputMode("append")
+    )
+    run_available(late, quarantine)
+    kept = (
+        dedupe_stream(read_feed(spark, landing_dir, files_per_batch), lateness)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{checkpoint}/result")
+        .outputMode("append")
     )
-    run_available(writer)
-    return read_batches(spark, result, LANDED_BARS).select(*LANDED_COLUMNS)
+    run_available(kept, result)
+    return spark.read.schema(LANDED_BARS).parquet(result).select(*LANDED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    return read_batches(spark, quarantine, LANDED_BARS).select(*LANDED_COLUMNS)
+    return spark.read.schema(LANDED_BARS).parquet(quarantine).select(*LANDED_COLUMNS)

@@ -12,7 +12,7 @@ from marketlens.schemas import GOLD_COLUMNS, LANDED_BARS, LANDED_COLUMNS, SECTOR
 from marketlens.sources.layers import scratch_dir
 from marketlens.streaming.alerts import frame_zscore, stream_anomaly_alerts
 from marketlens.streaming.common import on_time
-from marketlens.streaming.dedupe import dedupe_batch, read_quarantine, stream_dedupe_bars
+from marketlens.streaming.dedupe import read_quarantine, stream_dedupe_bars
 from marketlens.streaming.gold_upsert import stream_gold_upsert
 from marketlens.streaming.landing import stream_bronze_landing
 from marketlens.streaming.latest_bar import stream_latest_bar
@@ -77,11 +77,18 @@ def test_landing_survives_restart(spark):
     assert_same_rows([tuple(r) for r in out.collect()], rows)
 
 
-def test_dedupe_law_and_replay(spark):
+def test_dedupe_law_and_restart(spark):
     rows = feed_rows(1500, seed=2)
     root = scratch_dir(spark, "t_stream_dedupe")
-    land(spark, rows, f"{root}/landing", 4)
-    out = stream_dedupe_bars(spark, f"{root}/landing", f"{root}/result", f"{root}/q", f"{root}/ckpt", files_per_batch=1)
+    ordered = sorted(rows, key=lambda r: r[8])
+    land(spark, ordered[:700], f"{root}/landing", 2)
+    args = (f"{root}/landing", f"{root}/result", f"{root}/q", f"{root}/ckpt")
+    stream_dedupe_bars(spark, *args, files_per_batch=1)
+    land(spark, ordered[700:], f"{root}/landing", 2, start_piece=2)
+    marker = end_marker(rows)
+    land(spark, marker, f"{root}/landing", 1, start_piece=4)
+    land(spark, [marker[0][:8] + (marker[0][8] + dt.timedelta(seconds=1),)], f"{root}/landing", 1, start_piece=5)
+    out = stream_dedupe_bars(spark, *args, files_per_batch=1).where(F.col("ticker") != "~END")
     result = [tuple(r) for r in out.collect()]
     quarantine = [tuple(r) for r in read_quarantine(spark, f"{root}/q").collect()]
     df = spark.createDataFrame(rows, LANDED_BARS)
@@ -95,11 +102,6 @@ def test_dedupe_law_and_replay(spark):
     assert_same_rows(quarantine, [tuple(r) for r in df.where(~on_time("10 minutes")).collect()])
     keys = {(r[7], r[0]) for r in result}
     assert len(keys) == len(result)
-    # replaying the last batch changes nothing
-    last = spark.read.parquet(f"{root}/landing/p0003").select(*LANDED_COLUMNS)
-    dedupe_batch(spark, last, 3, f"{root}/result", f"{root}/q", "10 minutes")
-    again = [tuple(r) for r in spark.read.parquet(f"{root}/result").select(*LANDED_COLUMNS).collect()]
-    assert_same_rows(again, result)
 
 
 def test_minute_bars_and_alerts_equal_batch(spark):
