@@ -103,3 +103,20 @@ def test_max_drawdown_on_built_series(spark):
     assert (out["A"]["peak_date"], out["A"]["trough_date"]) == (d0 + dt.timedelta(days=3), d0 + dt.timedelta(days=4))
     assert out["B"]["max_drawdown"] == 0.0 and out["B"]["trough_date"] == d0
     assert out["Z"]["max_drawdown"] is None and out["Z"]["trough_date"] is None
+
+
+def test_refresh_after_a_stop_leaves_whole_layers(spark, sf001):
+    from marketlens.plans.layers import LayerPaths, full_refresh
+    from marketlens.sources.layers import write_layer
+
+    root = scratch_dir(spark, "t_restart")
+    paths = LayerPaths(root)
+    # made-up leftovers of a stopped run: a stray part file in silver, no gold yet
+    stray = spark.createDataFrame([("STRAY", 1.0)], "ticker string, close double")
+    write_layer(stray, paths.silver)
+    first = full_refresh(spark, f"{sf001}/bars_daily.parquet", f"{sf001}/sector_map.parquet", root)
+    n = first.count()
+    again = full_refresh(spark, f"{sf001}/bars_daily.parquet", f"{sf001}/sector_map.parquet", root)
+    assert again.count() == n == jobs.gold(spark, sf001).count()
+    assert spark.read.parquet(paths.silver).where(F.col("ticker") == "STRAY").count() == 0
+    assert spark.read.parquet(paths.bronze).count() == spark.read.parquet(f"{sf001}/bars_daily.parquet").count()
