@@ -38,26 +38,32 @@ def _path(data_dir: str, table: str) -> str:
 
 
 def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed daily bars under the landed schema."""
     return landed.read_landed_bars(spark, _path(data_dir, "bars_daily"))
 
 
 def second_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed one-second bars under the landed schema."""
     return landed.read_landed_bars(spark, _path(data_dir, "bars_1s"))
 
 
 def sector_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticker-to-sector dimension."""
     return landed.read_sector_map(spark, _path(data_dir, "sector_map"))
 
 
 def universes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named ticker lists."""
     return landed.read_universes(spark, _path(data_dir, "universes"))
 
 
 def silver(spark: SparkSession, data_dir: str, keep_nan: bool = False) -> DataFrame:
+    """Silver bars computed in the plan from the landed daily bars and the sector map."""
     return silver_from_landed(daily_bars(spark, data_dir), sector_map(spark, data_dir), keep_nan)
 
 
 def gold(spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS) -> DataFrame:
+    """Gold rows computed in the plan: silver plus indicators for the given periods."""
     return gold_from_silver(silver(spark, data_dir), periods)
 
 
@@ -65,11 +71,13 @@ def gold(spark: SparkSession, data_dir: str, periods: Periods = DEFAULT_PERIODS)
 
 
 def bronze_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the landed daily bars of the history window as bronze, uncleaned."""
     out = scratch_dir(spark, "bronze_landing")
     return layers.land_bronze(spark, _path(data_dir, "bars_daily"), f"{out}/bronze")
 
 
 def silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean landed daily bars into silver and store it."""
     out = scratch_dir(spark, "silver_layer")
     return layers.build_silver(
         spark, daily_bars(spark, data_dir), sector_map(spark, data_dir), f"{out}/silver"
@@ -77,6 +85,7 @@ def silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_layer_null_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver that drops only NULL values and keeps NaN, stored."""
     out = scratch_dir(spark, "silver_layer_null_only")
     return layers.build_silver(
         spark, daily_bars(spark, data_dir), sector_map(spark, data_dir), f"{out}/silver", keep_nan=True
@@ -84,22 +93,26 @@ def silver_layer_null_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute gold over silver and store it."""
     out = scratch_dir(spark, "gold_layer")
     return layers.build_gold(spark, silver(spark, data_dir), f"{out}/gold")
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze, silver and gold in turn, each stored; returns stored gold."""
     return layers.full_refresh(
         spark, _path(data_dir, "bars_daily"), _path(data_dir, "sector_map"), scratch_dir(spark, "full_refresh")
     )
 
 
 def bronze_from_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reshape the wide multi-ticker download into long bronze bars and store them."""
     out = scratch_dir(spark, "bronze_from_wide")
     return layers.land_bronze_from_wide(spark, _path(data_dir, "quotes_wide"), f"{out}/bronze")
 
 
 def gold_from_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide download through bronze, silver and gold, each stored."""
     return layers.gold_from_wide(
         spark, _path(data_dir, "quotes_wide"), _path(data_dir, "sector_map"), scratch_dir(spark, "gold_from_wide")
     )
@@ -121,18 +134,21 @@ def close_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store gold, then read it back narrowed to the eight report columns."""
     out = f"{scratch_dir(spark, 'report_scan')}/gold"
     write_layer(gold(spark, data_dir), out)
     return _scan(spark, out)
 
 
 def detailed_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store gold, then run the detailed report over the stored table."""
     out = f"{scratch_dir(spark, 'detailed_report')}/gold"
     write_layer(gold(spark, data_dir), out)
     return bundles.detailed_report(spark.read.parquet(out))
 
 
 def main_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The command entry with the environment's flags (a full refresh when none is set)."""
     from marketlens.plans.cli import run
 
     return run(spark, data_dir, scratch_dir(spark, "main_entry"))
@@ -142,24 +158,29 @@ def main_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed daily bars of the LARGE100 universe from 2020 up to 2025."""
     return landed.select_universe(
         daily_bars(spark, data_dir), universes(spark, data_dir), CHECK_UNIVERSE, "2020-01-01", "2025-01-01"
     )
 
 
 def silver_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered ticker: rows landed, dropped as incomplete, superseded and kept."""
     return _drop_counts(daily_bars(spark, data_dir))
 
 
 def resample_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute OHLCV bars from the one-second bars."""
     return resample.resample_minutes(second_bars(spark, data_dir))
 
 
 def resample_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily OHLCV bars from the one-second bars, the hot index included."""
     return resample.resample_days(second_bars(spark, data_dir))
 
 
 def resample_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly OHLCV bars (weeks start on Monday) from silver."""
     return resample.resample_weeks(silver(spark, data_dir))
 
 
@@ -167,6 +188,7 @@ def resample_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_custom_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold with SMA 50, RSI 9 and volatility/z-score 10."""
     p = CUSTOM_PERIODS
     g = gold(spark, data_dir, p)
     rest = [c for c in GOLD_COLUMNS if c not in ("sma_20", "volatility_20")]
@@ -174,12 +196,14 @@ def gold_custom_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_indicators_from_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold indicators over daily bars built from one-second bars."""
     days = resample.resample_days(second_bars(spark, data_dir)).drop("bars")
     with_sector = attach_sector(days, sector_map(spark, data_dir)).select(*SILVER_COLUMNS)
     return gold_from_silver(with_sector)
 
 
 def minute_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns, SMA, RSI, volatility and z-score flags on one-minute bars."""
     # The blocked windows read their input twice (per-day counts, then rows);
     # checkpointing the minute bars keeps the one-second bars to one pass.
     minutes = (
@@ -195,6 +219,7 @@ def minute_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold indicators over weekly bars built from silver."""
     weeks = resample.resample_weeks(silver(spark, data_dir)).withColumnRenamed("week_start", "date")
     return gold_from_silver(weeks.select(*SILVER_COLUMNS))
 
@@ -203,87 +228,108 @@ def weekly_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct tickers of gold, for the dashboard's ticker filter."""
     return reports.distinct_tickers(gold(spark, data_dir))
 
 
 def distinct_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sorted distinct sectors of gold, for the dashboard's sector filter."""
     return reports.distinct_sectors(gold(spark, data_dir))
 
 
 def overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline numbers of gold: row counts, return mean and spread, mean volatility."""
     return reports.overview(gold(spark, data_dir))
 
 
 def date_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest and latest date of gold."""
     return reports.date_span(gold(spark, data_dir))
 
 
 def top_volatile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 15 most volatile tickers with mean return and observation counts."""
     return reports.top_volatile(gold(spark, data_dir))
 
 
 def sector_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sector: mean return, volatility and open-to-close change, best first."""
     return reports.sector_performance(gold(spark, data_dir))
 
 
 def extreme_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged spikes and crashes by signed z-score, up to 75 rows."""
     return reports.extreme_moves(gold(spark, data_dir))
 
 
 def extreme_moves_by_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged spikes and crashes by absolute z-score, up to 75 rows."""
     return reports.extreme_moves_by_magnitude(gold(spark, data_dir))
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows on the single latest date."""
     return screens.latest_snapshot(gold(spark, data_dir))
 
 
 def overbought(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-date tickers whose rounded RSI is above 70."""
     return screens.overbought(screens.latest_snapshot(gold(spark, data_dir)))
 
 
 def oversold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-date tickers whose rounded RSI is below 30."""
     return screens.oversold(screens.latest_snapshot(gold(spark, data_dir)))
 
 
 def consistent_performers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest-date tickers with low volatility and a positive return."""
     return screens.consistent_performers(screens.latest_snapshot(gold(spark, data_dir)))
 
 
 def sector_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean volatility per sector, unrounded, most volatile first."""
     return reports.sector_volatility(gold(spark, data_dir))
 
 
 def filtered_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows of the Banking sector, indicators as computed on all of gold."""
     return reports.filter_gold(gold(spark, data_dir), sector=CHECK_SECTOR)
 
 
 def adhoc_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default ad hoc SQL (mean volatility per sector) on gold, capped at 5000 rows."""
     return _adhoc(spark, gold(spark, data_dir))
 
 
 def dashboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dashboard refresh as JSON rows per section."""
     # Ten sections read gold; compute it once.
     return bundles.dashboard_page(gold(spark, data_dir).checkpoint())
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest fall of each ticker's close from its running peak."""
     return reports.max_drawdown(gold(spark, data_dir))
 
 
 def ticker_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline numbers and date span for every ticker at once."""
     return reports.ticker_overview(gold(spark, data_dir))
 
 
 def anomaly_counts_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spike, crash and normal counts per sector."""
     return reports.anomaly_counts_by_sector(gold(spark, data_dir))
 
 
 def universe_avg_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean return and volatility per named universe."""
     return reports.universe_avg_return(gold(spark, data_dir), universes(spark, data_dir))
 
 
 def latest_bar_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's most recent gold row."""
     return reports.latest_bar_per_ticker(gold(spark, data_dir))
 
 
@@ -291,38 +337,47 @@ def latest_bar_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_avg_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean return and number of returns per sector, by sector."""
     return reports.sector_avg_return(gold(spark, data_dir))
 
 
 def top_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five sectors with the highest mean return."""
     return reports.top_sectors(gold(spark, data_dir))
 
 
 def bottom_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five sectors with the lowest mean return."""
     return reports.bottom_sectors(gold(spark, data_dir))
 
 
 def ticker_avg_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 tickers with the highest mean return."""
     return reports.ticker_avg_return(gold(spark, data_dir))
 
 
 def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows per anomaly flag, largest first."""
     return reports.anomaly_counts(gold(spark, data_dir))
 
 
 def top_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 gold rows with the highest z-score, whatever their flag."""
     return reports.top_zscores(gold(spark, data_dir))
 
 
 def valid_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows with both a sector and a return."""
     return reports.valid_row_count(gold(spark, data_dir))
 
 
 def sample_per_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight bars of every ticker, in the report columns."""
     return reports.sample_per_bucket(gold(spark, data_dir))
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 5000 gold rows by ticker and date, in the report columns."""
     return reports.preview(gold(spark, data_dir))
 
 
@@ -346,6 +401,7 @@ def busiest_pair(g: DataFrame) -> tuple[str, str]:
 
 
 def align_pair_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns of the two busiest tickers on their shared dates."""
     g = gold(spark, data_dir)
     a, b = busiest_pair(g)
     return correlation.align_pair_returns(g, a, b)
@@ -357,22 +413,27 @@ def _returns(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
 
 
 def pairwise_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return correlation of every unordered ticker pair."""
     return correlation.pairwise_correlation(_returns(spark, data_dir))
 
 
 def universe_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return correlation of every pair within the LARGE100 universe."""
     members = landed.universe_members(universes(spark, data_dir), CHECK_UNIVERSE)
     g = gold(spark, data_dir).select("ticker", "date", "daily_return")
     return correlation.pairwise_correlation(g.join(members, "ticker", "left_semi").checkpoint())
 
 
 def sector_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return correlation of every pair of tickers in the same sector."""
     return correlation.pairwise_correlation(_returns(spark, data_dir, "sector"), group_col="sector")
 
 
 def approx_return_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate return percentiles per sector, rank error within 1%."""
     return approx.approx_return_percentiles(gold(spark, data_dir))
 
 
 def approx_distinct_tickers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct tickers and exact rows per day of the one-second feed."""
     return approx.approx_distinct_tickers_per_day(second_bars(spark, data_dir))
