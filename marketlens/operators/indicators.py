@@ -318,3 +318,36 @@ def add_price_features(df: DataFrame) -> DataFrame:
             "price_change": safe_div(F.col("close") - F.col("open"), F.col("open")),
         }
     )
+
+
+def rolling_beta(
+    returns: DataFrame,
+    index_ticker: str,
+    period: int = 59,
+    partition_by=("ticker",),
+    order_by: str = "date",
+) -> DataFrame:
+    """Each ticker's rolling beta of ``daily_return`` against one index's return.
+
+    Rows are matched to the index on ``order_by``; over the current and
+    ``period`` preceding matched rows, ``beta_<period + 1>`` =
+    cov_samp(r, r_index) / var_samp(r_index), using rows where both returns
+    are present, and NULL with fewer than two such rows or a flat index.
+    The index series has one row per date, a calendar-bounded dimension,
+    broadcast after a size check.  The index itself is not scored.
+    """
+    from marketlens.operators.joins import join_dimension
+
+    index = returns.where(F.col("ticker") == F.lit(index_ticker)).select(
+        F.col(order_by), F.col("daily_return").alias("index_return")
+    )
+    members = returns.where(F.col("ticker") != F.lit(index_ticker)).select(
+        *partition_by, order_by, "daily_return"
+    )
+    matched = join_dimension(members, index, order_by, "inner")
+    both = F.col("daily_return").isNotNull() & F.col("index_return").isNotNull()
+    r = F.when(both, F.col("daily_return"))
+    ri = F.when(both, F.col("index_return"))
+    w = Window.partitionBy(*partition_by).orderBy(order_by).rowsBetween(-period, Window.currentRow)
+    beta = safe_div(F.covar_samp(r, ri).over(w), F.var_samp(ri).over(w))
+    return matched.select(*partition_by, order_by, "daily_return", "index_return", beta.alias(f"beta_{period + 1}"))

@@ -19,7 +19,9 @@ from marketlens.operators.indicators import (
     DEFAULT_PERIODS,
     Periods,
     add_indicators_blocked,
+    add_returns,
     gold_from_silver,
+    rolling_beta,
 )
 from marketlens.plans import bundles, layers
 from marketlens.plans.adhoc import adhoc_query as _adhoc
@@ -218,6 +220,17 @@ def minute_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The index of the one-second feed, the benchmark for rolling betas.
+BENCHMARK_INDEX = "^POJUDISI"
+
+
+def rolling_beta_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling 60-bar beta of each ticker's daily return against the feed's index."""
+    days = resample.resample_days(second_bars(spark, data_dir))
+    returns = add_returns(days.select("ticker", "date", "close"))
+    return rolling_beta(returns, BENCHMARK_INDEX)
+
+
 def weekly_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold indicators over weekly bars built from silver."""
     weeks = resample.resample_weeks(silver(spark, data_dir)).withColumnRenamed("week_start", "date")

@@ -72,7 +72,7 @@ _STANDALONE = (
     "bronze_landing", "bronze_from_wide", "silver_layer_null_only", "select_universe",
     "close_totals_report", "silver_drop_counts", "bronze_upsert_latest",
 )
-_OVER_SECONDS = ("resample_minute_bars", "resample_daily_bars")
+_OVER_SECONDS = ("resample_minute_bars", "resample_daily_bars", "rolling_beta_to_index")
 
 
 def _wide_landed() -> str:

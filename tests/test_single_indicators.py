@@ -70,3 +70,22 @@ def test_sector_dimension(spark):
     assert empty.count() == 0 and empty.columns == ["ticker", "sector"]
     df = spark.createDataFrame([(1, "x")], "ticker int, sector string")
     assert sector_dimension(spark, df).schema.simpleString() == "struct<ticker:string,sector:string>"
+
+
+def test_rolling_beta_of_a_levered_series(spark):
+    from marketlens.operators.indicators import rolling_beta
+
+    d0 = dt.date(2024, 1, 1)
+    rows = []
+    for i in range(10):
+        ri = 0.01 * ((i % 3) - 1) + 0.001 * i
+        rows.append(("^IDX", d0 + dt.timedelta(days=i), ri))
+        rows.append(("LEV", d0 + dt.timedelta(days=i), 2 * ri))
+        rows.append(("FLAT", d0 + dt.timedelta(days=i), 0.005))
+    rows.append(("LEV", d0 - dt.timedelta(days=1), 0.3))  # no index bar that day: not matched
+    df = spark.createDataFrame(rows, "ticker string, date date, daily_return double")
+    out = {(r["ticker"], r["date"]): r["beta_60"] for r in rolling_beta(df, "^IDX").collect()}
+    assert out[("LEV", d0)] is None
+    assert all(abs(b - 2.0) < 1e-9 for (t, d), b in out.items() if t == "LEV" and d > d0)
+    assert all(abs(b) < 1e-12 for (t, d), b in out.items() if t == "FLAT" and d > d0)
+    assert ("LEV", d0 - dt.timedelta(days=1)) not in out and all(t != "^IDX" for t, _ in out)
