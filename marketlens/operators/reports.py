@@ -339,3 +339,52 @@ def max_drawdown(gold: DataFrame, price: str = "close") -> DataFrame:
         F.col("_w.peak_date").alias("peak_date"),
         F.col("_w.date").alias("trough_date"),
     )
+
+
+def sector_rotation(gold: DataFrame) -> DataFrame:
+    """Month-by-month sector ranks by mean daily return, to see leadership change.
+
+    Per calendar month and non-NULL sector: ``avg_daily_return`` over non-NULL
+    returns, ``records`` (their number) and ``sector_rank`` (1 = best; equal
+    means share a rank).  The rank window holds one month's sectors only.
+    """
+    monthly = (
+        gold.where(F.col("sector").isNotNull() & F.col("daily_return").isNotNull())
+        .withColumn("month", F.trunc("date", "month"))
+        .groupBy("month", "sector")
+        .agg(F.avg("daily_return").alias("avg_daily_return"), F.count(F.lit(1)).alias("records"))
+    )
+    w = Window.partitionBy("month").orderBy(F.col("avg_daily_return").desc())
+    return monthly.withColumn("sector_rank", F.rank().over(w)).select(
+        "month", "sector", "avg_daily_return", "records", "sector_rank"
+    )
+
+
+def gap_report(gold: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Trading days each ticker misses between its first and last bar.
+
+    ``calendar`` holds one row per trading ``date``.  Each calendar date gets
+    its position in the calendar; a ticker's expected bars are the positions
+    from its first to its last date, so ``missing_days`` = expected - bars,
+    computed with equi-joins only.  The calendar is bounded by the number of
+    trading days, so numbering it in one window is safe.
+    """
+    from marketlens.operators.joins import join_dimension
+
+    numbered = calendar.select("date").distinct().withColumn(
+        "_pos", F.row_number().over(Window.orderBy("date"))
+    )
+    spans = gold.groupBy("ticker").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count(F.lit(1)).alias("bars")
+    )
+    first = numbered.select(F.col("date").alias("first_date"), F.col("_pos").alias("_p0"))
+    last = numbered.select(F.col("date").alias("last_date"), F.col("_pos").alias("_p1"))
+    joined = join_dimension(join_dimension(spans, first, "first_date"), last, "last_date")
+    return joined.select(
+        "ticker",
+        "first_date",
+        "last_date",
+        "bars",
+        (F.col("_p1") - F.col("_p0") + F.lit(1)).cast("long").alias("expected_days"),
+        (F.col("_p1") - F.col("_p0") + F.lit(1) - F.col("bars")).cast("long").alias("missing_days"),
+    )

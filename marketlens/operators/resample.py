@@ -90,3 +90,27 @@ def resample_weeks(silver: DataFrame) -> DataFrame:
         )
     )
     return _finish(out, ["ticker"], "week_start", ["sector"])
+
+
+def minute_vwap(seconds: DataFrame) -> DataFrame:
+    """Per ticker and UTC minute: volume-weighted average close of usable second bars.
+
+    ``vwap`` = sum(close * volume) / sum(volume), NULL when no volume traded
+    (an index reports zero volume); ``volume`` and ``bars`` as in minute bars.
+    """
+    fine = usable_seconds(seconds).withColumn("minute", utc_minute("bar_time"))
+    return (
+        fine.groupBy("ticker", "minute")
+        .agg(
+            F.sum(F.col("close") * F.col("volume")).alias("_value"),
+            F.sum("volume").alias("_volume"),
+            F.count(F.lit(1)).alias("bars"),
+        )
+        .select(
+            "ticker",
+            "minute",
+            F.try_divide(F.col("_value"), F.col("_volume")).alias("vwap"),
+            F.col("_volume").cast("long").alias("volume"),
+            "bars",
+        )
+    )

@@ -326,6 +326,22 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.max_drawdown(gold(spark, data_dir))
 
 
+def sector_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sector ranks by mean daily return."""
+    return reports.sector_rotation(gold(spark, data_dir))
+
+
+def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days missing per ticker; the calendar is every date with a silver bar."""
+    g = gold(spark, data_dir)
+    return reports.gap_report(g, g.select("date"))
+
+
+def intraday_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and minute, the volume-weighted average price of the second bars."""
+    return resample.minute_vwap(second_bars(spark, data_dir))
+
+
 def ticker_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline numbers and date span for every ticker at once."""
     return reports.ticker_overview(gold(spark, data_dir))

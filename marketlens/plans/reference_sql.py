@@ -66,13 +66,14 @@ _OVER_GOLD = (
     "valid_row_count", "sample_per_bucket", "preview", "scan_report_columns", "ticker_overview",
     "universe_avg_return", "pairwise_correlation", "universe_correlation",
     "sector_pair_correlation", "resample_weekly_bars", "max_drawdown",
+    "sector_rotation", "gap_report",
 )
 # Queries whose statement reads the landed tables directly.
 _STANDALONE = (
     "bronze_landing", "bronze_from_wide", "silver_layer_null_only", "select_universe",
     "close_totals_report", "silver_drop_counts", "bronze_upsert_latest",
 )
-_OVER_SECONDS = ("resample_minute_bars", "resample_daily_bars", "rolling_beta_to_index")
+_OVER_SECONDS = ("resample_minute_bars", "resample_daily_bars", "rolling_beta_to_index", "intraday_vwap")
 
 
 def _wide_landed() -> str:
