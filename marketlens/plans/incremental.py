@@ -1,14 +1,21 @@
 """Incremental maintenance of stored layers.
 
-Stored tables that receive merges are partitioned by ``_bucket``, a hash of
-the ticker.  A merge rewrites only the buckets its batch touches:
+Stored tables that take merges are partitioned by ``_bucket`` (a hash of the
+ticker) and, for time series, ``_year`` (the bar's calendar year).  A merge
+rewrites only the partitions its batch reaches:
 
 1. the batch is reduced to its latest delivery per key (a partial aggregate);
-2. the touched buckets of the stored table are read (partition pruning), the
-   batch is added and the latest delivery per key is kept again;
+2. the reached partitions of the stored table are read (partition pruning),
+   the batch is added and the latest delivery per key is kept again;
 3. the result is checkpointed to the session's checkpoint folder, which cuts
    its lineage from the table about to be replaced, and written back with
-   dynamic partition overwrite, replacing exactly the touched buckets.
+   dynamic partition overwrite, replacing exactly those partitions.
+
+A daily landing therefore rewrites the current year of each bucket, not the
+whole history.  Gold follows silver: every ticker with new bars is recomputed
+only from its earliest new date, with the few preceding silver rows its
+frames need as context, and only the partitions from that year on are
+rewritten.
 
 Merging is idempotent: the kept row per key is the maximum of
 ``(ingested_at, values...)``, so applying a batch twice, or splitting the
@@ -19,7 +26,7 @@ point is recovered by re-running the same merge.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.cleaning import attach_sector, clean_bars, latest_delivery
@@ -28,13 +35,26 @@ from marketlens.operators.joins import join_dimension
 from marketlens.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 
 BUCKET = "_bucket"
+YEAR = "_year"
 DEFAULT_BUCKETS = 16
 
 
-def bucket_of(ticker: str = "ticker", buckets: int = DEFAULT_BUCKETS):
+def bucket_of(ticker: str = "ticker", buckets: int = DEFAULT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(F.col(ticker)), F.lit(buckets)).cast("int")
 
 
+def with_partitions(df: DataFrame, buckets: int, time_col: str | None) -> DataFrame:
+    """Add the partition columns: ticker bucket, and year of ``time_col`` if given."""
+    out = df.withColumn(BUCKET, bucket_of("ticker", buckets))
+    if time_col is not None:
+        out = out.withColumn(YEAR, F.year(time_col))
+    return out
+
+
+def _parts(time_col: str | None) -> list[str]:
+    return [BUCKET] if time_col is None else [BUCKET, YEAR]
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table at ``path``, or ``None`` when nothing is stored there yet."""
     try:
@@ -45,25 +65,33 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
+def _write(df: DataFrame, path: str, parts: list[str]) -> None:
     (
-        df.repartition(BUCKET)
+        df.repartition(*parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
+        .partitionBy(*parts)
         .parquet(path)
     )
 
 
-def _touched(df: DataFrame) -> list[int]:
-    # At most ``buckets`` small integers reach the driver.
-    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
+def _partition_key(parts: list[str]) -> Column:
+    return F.concat_ws(":", *[F.col(p).cast("string") for p in parts])
+
+
+def _touched(df: DataFrame, parts: list[str]) -> list[str]:
+    # At most buckets x years short strings reach the driver.
+    return sorted(r[0] for r in df.select(_partition_key(parts)).distinct().collect())
+
 
+def _only(touched: list[str], parts: list[str]) -> Column:
+    """A filter on partition columns alone, so the scan lists only those partitions."""
+    return _partition_key(parts).isin(touched)
 
-def replace_buckets(spark: SparkSession, path: str, content: DataFrame, touched: list[int]) -> DataFrame:
-    """Write ``content`` as the new content of the ``touched`` buckets of ``path``."""
-    if touched:
-        _write_buckets(content.checkpoint(eager=True), path)
+
+def replace_partitions(spark: SparkSession, path: str, content: DataFrame, parts: list[str]) -> DataFrame:
+    """Write ``content`` as the new content of the partitions it holds."""
+    _write(content.checkpoint(eager=True), path, parts)
     return spark.read.parquet(path)
 
 
@@ -74,26 +102,29 @@ def merge_latest(
     keys: list[str],
     order_col: str = "ingested_at",
     buckets: int = DEFAULT_BUCKETS,
+    time_col: str | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into the table at ``path``, latest ``order_col`` per key.
 
-    Returns the stored table without the bucket column.
+    ``time_col`` (one of ``keys``) adds yearly partitions.  Returns the stored
+    table without the partition columns.
     """
+    parts = _parts(time_col)
     values = [c for c in batch.columns if c not in keys and c != order_col]
-    incoming = latest_delivery(batch, keys, order_col, values).withColumn(BUCKET, bucket_of("ticker", buckets))
-    stored = read_table(spark, path)
     columns = [*keys, order_col, *values]
+    incoming = with_partitions(latest_delivery(batch, keys, order_col, values), buckets, time_col)
+    stored = read_table(spark, path)
     if stored is None:
-        _write_buckets(incoming, path)
+        _write(incoming, path, parts)
         return spark.read.parquet(path).select(*columns)
-    touched = _touched(incoming)
+    touched = _touched(incoming, parts)
     if not touched:
         return stored.select(*columns)
-    current = stored.where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
+    current = stored.where(_only(touched, parts)).select(*columns, *parts)
     merged = latest_delivery(
-        current.unionByName(incoming.select(*columns, BUCKET)), keys, order_col, [*values, BUCKET]
+        current.unionByName(incoming.select(*columns, *parts)), keys, order_col, [*values, *parts]
     )
-    return replace_buckets(spark, path, merged, touched).select(*columns)
+    return replace_partitions(spark, path, merged, parts).select(*columns)
 
 
 def silver_upsert(
@@ -111,7 +142,7 @@ def silver_upsert(
     """
     clean = clean_bars(landed_batch, keep_ingested_at=True)
     incoming = attach_sector(clean, sectors).select(*SILVER_COLUMNS, "ingested_at")
-    merged = merge_latest(spark, silver_path, incoming, ["ticker", "date"], buckets=buckets)
+    merged = merge_latest(spark, silver_path, incoming, ["ticker", "date"], buckets=buckets, time_col="date")
     return merged.select(*SILVER_COLUMNS)
 
 
@@ -126,37 +157,58 @@ def gold_incremental_merge(
 ) -> DataFrame:
     """Merge a landed batch into silver, then bring gold up to date in place.
 
-    Late bars can change a series anywhere in history, and every indicator
-    depends on preceding rows, so each ticker with new bars has its gold
-    series recomputed from merged silver; only the buckets holding those
-    tickers are rewritten.  Returns gold's 25 columns.
+    For each ticker with new bars, ``since`` is its earliest new date: gold
+    rows before it cannot change.  Rows from ``since`` on are recomputed
+    from merged silver with the ``periods.halo`` preceding silver rows as
+    context (a per-ticker group limit, not a scan of the whole series), and
+    only the (bucket, year) partitions from ``since``'s year on are rewritten.
+    Returns gold's 25 columns.
     """
     silver_upsert(spark, silver_path, landed_batch, sectors, buckets)
     silver = spark.read.parquet(silver_path)
     stored = read_table(spark, gold_path)
+    parts = _parts("date")
     if stored is None:
-        built = gold_from_silver(silver.select(*SILVER_COLUMNS), periods).withColumn(
-            BUCKET, bucket_of("ticker", buckets)
-        )
-        _write_buckets(built, gold_path)
+        built = with_partitions(gold_from_silver(silver.select(*SILVER_COLUMNS), periods), buckets, "date")
+        _write(built, gold_path, parts)
         return spark.read.parquet(gold_path).select(*GOLD_COLUMNS)
-    changed = (
+
+    changes = (
         clean_bars(landed_batch)
-        .select("ticker")
-        .distinct()
+        .groupBy("ticker")
+        .agg(F.min("date").alias("_since"))
         .withColumn(BUCKET, bucket_of("ticker", buckets))
     )
-    touched = _touched(changed)
+    buckets_hit = [int(b) for b in {k.split(":")[0] for k in _touched(changes, [BUCKET])}]
+    if not buckets_hit:
+        return stored.select(*GOLD_COLUMNS)
+    affected = join_dimension(
+        silver.where(F.col(BUCKET).isin(buckets_hit)).select(*SILVER_COLUMNS),
+        changes.select("ticker", "_since"),
+        "ticker",
+        "inner",
+    )
+    tail = affected.where(F.col("date") >= F.col("_since"))
+    before = Window.partitionBy("ticker").orderBy(F.col("date").desc())
+    context = (
+        affected.where(F.col("date") < F.col("_since"))
+        .withColumn("_back", F.row_number().over(before))
+        .where(F.col("_back") <= F.lit(periods.halo))
+        .drop("_back")
+    )
+    fresh = with_partitions(
+        gold_from_silver(tail.unionByName(context).drop("_since"), periods), buckets, "date"
+    )
+    fresh = join_dimension(fresh, changes.select("ticker", "_since"), "ticker", "inner")
+    fresh = fresh.where(F.col("date") >= F.col("_since")).select(*GOLD_COLUMNS, *parts).checkpoint(eager=True)
+    touched = _touched(fresh, parts)
     if not touched:
         return stored.select(*GOLD_COLUMNS)
-    affected = changed.select("ticker")
-    fresh = gold_from_silver(
-        join_dimension(
-            silver.where(F.col(BUCKET).isin(touched)).select(*SILVER_COLUMNS), affected, "ticker", "left_semi"
-        ),
-        periods,
-    ).withColumn(BUCKET, bucket_of("ticker", buckets))
     kept = join_dimension(
-        stored.where(F.col(BUCKET).isin(touched)), affected, "ticker", "left_anti"
-    ).select(*GOLD_COLUMNS, BUCKET)
-    return replace_buckets(spark, gold_path, kept.unionByName(fresh), touched).select(*GOLD_COLUMNS)
+        stored.where(_only(touched, parts)).select(*GOLD_COLUMNS, *parts),
+        changes.select("ticker", "_since"),
+        "ticker",
+        "left",
+    ).where(F.col("_since").isNull() | (F.col("date") < F.col("_since")))
+    content = kept.select(*GOLD_COLUMNS, *parts).unionByName(fresh)
+    return replace_partitions(spark, gold_path, content, parts).select(*GOLD_COLUMNS)

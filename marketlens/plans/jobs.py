@@ -124,7 +124,8 @@ def bronze_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all landed daily bars into a fresh bronze table, latest delivery per key."""
     table = f"{scratch_dir(spark, 'bronze_upsert')}/bronze"
     batch = daily_bars(spark, data_dir).where(F.col("ticker").isNotNull())
-    return merge_latest(spark, table, batch, ["ticker", "bar_time"]).select(*LANDED_COLUMNS)
+    merged = merge_latest(spark, table, batch, ["ticker", "bar_time"], time_col="bar_time")
+    return merged.select(*LANDED_COLUMNS)
 
 
 def close_totals_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,3 +96,33 @@ def test_merge_latest_keeps_latest_delivery(spark, landed):
     assert len(keys) == len(set(keys)) == 4 * 120
     again = merge_latest(spark, path, landed.where(F.col("ticker").isNotNull()), ["ticker", "bar_time"], buckets=4)
     assert sorted(map(tuple, again.collect()), key=str) == first
+
+
+def test_merge_rewrites_only_reached_partitions(spark, sectors):
+    import glob
+    import os
+
+    bars = []
+    for ticker in ("AAA.NS", "BBB.NS"):
+        for day in range(500):  # about a year and a third of daily bars
+            t = dt.datetime(2023, 1, 1, tzinfo=UTC) + dt.timedelta(days=day)
+            p = 10.0 + (day % 17) * 0.1
+            bars.append((t, p, p, p, p, p, 10.0, ticker, t + dt.timedelta(hours=6)))
+    landed = spark.createDataFrame(bars, LANDED_BARS)
+    root = scratch_dir(spark, "test_partitions")
+    at = F.lit(dt.datetime(2023, 1, 1, tzinfo=UTC) + dt.timedelta(days=480))
+    first, later = landed.where(F.col("ingested_at") < at), landed.where(F.col("ingested_at") >= at)
+    assert later.count() == 40  # the later batch holds only 2024 bars
+    gold_incremental_merge(spark, f"{root}/silver", f"{root}/gold", first, sectors, buckets=2)
+    local = root.replace("file:", "")
+
+    def files(year):
+        return sorted(glob.glob(os.path.join(local, "gold", "_bucket=*", f"_year={year}", "*.parquet")))
+
+    before_2023, before_2024 = files(2023), files(2024)
+    gold_incremental_merge(spark, f"{root}/silver", f"{root}/gold", later, sectors, buckets=2)
+    assert before_2023 and files(2023) == before_2023
+    assert files(2024) != before_2024
+    want = gold_from_silver(silver_from_landed(landed, sectors))
+    got = spark.read.parquet(f"{root}/gold").select(*GOLD_COLUMNS)
+    assert_same_rows(rows(got, GOLD_COLUMNS), rows(want, GOLD_COLUMNS), rel=1e-9, abs_tol=1e-12)
