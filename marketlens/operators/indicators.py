@@ -335,6 +335,8 @@ def rolling_beta(
     are present, and NULL with fewer than two such rows or a flat index.
     The index series has one row per date, a calendar-bounded dimension,
     broadcast after a size check.  The index itself is not scored.
+    ``returns`` is read twice; pass a stored or checkpointed DataFrame when
+    computing it is expensive.
     """
     from marketlens.operators.joins import join_dimension
 

@@ -228,7 +228,8 @@ BENCHMARK_INDEX = "^POJUDISI"
 def rolling_beta_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling 60-bar beta of each ticker's daily return against the feed's index."""
     days = resample.resample_days(second_bars(spark, data_dir))
-    returns = add_returns(days.select("ticker", "date", "close"))
+    # Daily returns are read twice (index series and members); store them once.
+    returns = add_returns(days.select("ticker", "date", "close")).checkpoint()
     return rolling_beta(returns, BENCHMARK_INDEX)
 
 
@@ -334,7 +335,8 @@ def sector_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading days missing per ticker; the calendar is every date with a silver bar."""
-    g = gold(spark, data_dir)
+    # Gold feeds both the spans and the calendar; compute it once.
+    g = gold(spark, data_dir).select("ticker", "date").checkpoint()
     return reports.gap_report(g, g.select("date"))
 
 
@@ -432,7 +434,7 @@ def busiest_pair(g: DataFrame) -> tuple[str, str]:
 
 def align_pair_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns of the two busiest tickers on their shared dates."""
-    g = gold(spark, data_dir)
+    g = gold(spark, data_dir).select("ticker", "date", "daily_return").checkpoint()
     a, b = busiest_pair(g)
     return correlation.align_pair_returns(g, a, b)
 
