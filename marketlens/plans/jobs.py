@@ -31,8 +31,9 @@ from marketlens.sources import landed
 from marketlens.sources.layers import scan_report_columns as _scan, scratch_dir, write_layer
 
 CUSTOM_PERIODS = Periods(sma=50, rsi=9, volatility=10, zscore=10)
-CHECK_UNIVERSE = "LARGE100"
-CHECK_SECTOR = "Banking"
+# Default parameters of the universe and sector jobs.
+DEFAULT_UNIVERSE = "LARGE100"
+DEFAULT_SECTOR = "Banking"
 
 
 def _path(data_dir: str, table: str) -> str:
@@ -163,7 +164,7 @@ def main_entry(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed daily bars of the LARGE100 universe from 2020 up to 2025."""
     return landed.select_universe(
-        daily_bars(spark, data_dir), universes(spark, data_dir), CHECK_UNIVERSE, "2020-01-01", "2025-01-01"
+        daily_bars(spark, data_dir), universes(spark, data_dir), DEFAULT_UNIVERSE, "2020-01-01", "2025-01-01"
     )
 
 
@@ -309,7 +310,7 @@ def sector_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtered_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold rows of the Banking sector, indicators as computed on all of gold."""
-    return reports.filter_gold(gold(spark, data_dir), sector=CHECK_SECTOR)
+    return reports.filter_gold(gold(spark, data_dir), sector=DEFAULT_SECTOR)
 
 
 def adhoc_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -451,7 +452,7 @@ def pairwise_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def universe_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return correlation of every pair within the LARGE100 universe."""
-    members = landed.universe_members(universes(spark, data_dir), CHECK_UNIVERSE)
+    members = landed.universe_members(universes(spark, data_dir), DEFAULT_UNIVERSE)
     g = gold(spark, data_dir).select("ticker", "date", "daily_return")
     return correlation.pairwise_correlation(g.join(members, "ticker", "left_semi").checkpoint())
 
