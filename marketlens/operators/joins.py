@@ -26,7 +26,13 @@ def join_dimension(
     on: str | list[str],
     how: str = "left",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    small: bool | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to ``dim``, broadcasting ``dim`` only when its size is proven small."""
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-    return facts.join(side, on, how)
+    """Join ``facts`` to ``dim``, broadcasting ``dim`` only when its size is proven small.
+
+    ``small`` passes in the result of an earlier :func:`fits_broadcast` of the
+    same dimension, so joining it several times checks its size once.
+    """
+    if small is None:
+        small = fits_broadcast(dim, max_rows)
+    return facts.join(F.broadcast(dim) if small else dim, on, how)

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.cleaning import attach_sector, clean_bars, latest_delivery
 from marketlens.operators.indicators import DEFAULT_PERIODS, Periods, gold_from_silver
-from marketlens.operators.joins import join_dimension
+from marketlens.operators.joins import fits_broadcast, join_dimension
 from marketlens.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 
 BUCKET = "_bucket"
@@ -178,17 +178,21 @@ def gold_incremental_merge(
         .groupBy("ticker")
         .agg(F.min("date").alias("_since"))
         .withColumn(BUCKET, bucket_of("ticker", buckets))
-    )
-    buckets_hit = [int(b) for b in {k.split(":")[0] for k in _touched(changes, [BUCKET])}]
+    ).checkpoint(eager=True)
+    buckets_hit = [int(b) for b in _touched(changes, [BUCKET])]
     if not buckets_hit:
         return stored.select(*GOLD_COLUMNS)
+    since = changes.select("ticker", "_since")
+    small = fits_broadcast(since)
     affected = join_dimension(
         silver.where(F.col(BUCKET).isin(buckets_hit)).select(*SILVER_COLUMNS),
-        changes.select("ticker", "_since"),
+        since,
         "ticker",
         "inner",
+        small=small,
     )
     tail = affected.where(F.col("date") >= F.col("_since"))
+    touched = _touched(with_partitions(tail, buckets, "date"), parts)
     before = Window.partitionBy("ticker").orderBy(F.col("date").desc())
     context = (
         affected.where(F.col("date") < F.col("_since"))
@@ -196,19 +200,18 @@ def gold_incremental_merge(
         .where(F.col("_back") <= F.lit(periods.halo))
         .drop("_back")
     )
-    fresh = with_partitions(
-        gold_from_silver(tail.unionByName(context).drop("_since"), periods), buckets, "date"
+    recomputed = gold_from_silver(tail.unionByName(context).drop("_since"), periods)
+    fresh = (
+        join_dimension(with_partitions(recomputed, buckets, "date"), since, "ticker", "inner", small=small)
+        .where(F.col("date") >= F.col("_since"))
+        .select(*GOLD_COLUMNS, *parts)
     )
-    fresh = join_dimension(fresh, changes.select("ticker", "_since"), "ticker", "inner")
-    fresh = fresh.where(F.col("date") >= F.col("_since")).select(*GOLD_COLUMNS, *parts).checkpoint(eager=True)
-    touched = _touched(fresh, parts)
-    if not touched:
-        return stored.select(*GOLD_COLUMNS)
     kept = join_dimension(
         stored.where(_only(touched, parts)).select(*GOLD_COLUMNS, *parts),
-        changes.select("ticker", "_since"),
+        since,
         "ticker",
         "left",
+        small=small,
     ).where(F.col("_since").isNull() | (F.col("date") < F.col("_since")))
     content = kept.select(*GOLD_COLUMNS, *parts).unionByName(fresh)
     return replace_partitions(spark, gold_path, content, parts).select(*GOLD_COLUMNS)
