@@ -118,6 +118,7 @@ def stream_anomaly_alerts(
     checkpoint: str,
     period: int = 20,
     threshold: float = 2.0,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Score stored minute bars as a stream; returns the stored alerts."""
     minutes = spark.readStream.schema(MINUTE_SCHEMA).parquet(minute_path)
@@ -127,5 +128,5 @@ def stream_anomaly_alerts(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    run_available(writer, alerts_path)
+    run_available(writer, alerts_path, spark, state_partitions)
     return spark.read.schema(ALERT_SCHEMA).parquet(alerts_path)

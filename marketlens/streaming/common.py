@@ -25,9 +25,31 @@ def on_time(lateness: str = DEFAULT_LATENESS) -> Column:
     return F.col("ingested_at") <= F.col("bar_time") + F.expr(f"INTERVAL {lateness}")
 
 
-def run_available(writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
-    """Process everything available now, then stop; re-raises a failed run."""
-    query = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
+def run_available(
+    writer: DataStreamWriter,
+    path: str | None = None,
+    spark: SparkSession | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Process everything available now, then stop; re-raises a failed run.
+
+    A stateful query keeps one state store per shuffle partition, and the
+    count is fixed in its checkpoint when the query first runs.  With
+    ``spark`` given, the query starts with ``state_partitions`` partitions
+    (default: the cluster's parallelism) and the session's own setting is
+    restored once it has started.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = None
+    if spark is not None:
+        before = spark.conf.get(key)
+        spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        started = writer.trigger(availableNow=True)
+        query = started.start(path) if path else started.start()
+    finally:
+        if spark is not None:
+            spark.conf.set(key, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

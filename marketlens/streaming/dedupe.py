@@ -47,6 +47,7 @@ def stream_dedupe_bars(
     checkpoint: str,
     lateness: str = DEFAULT_LATENESS,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Run the dedupe and quarantine streams over everything landed; returns the result rows.
 
@@ -67,7 +68,7 @@ def stream_dedupe_bars(
         .option("checkpointLocation", f"{checkpoint}/result")
         .outputMode("append")
     )
-    run_available(kept, result)
+    run_available(kept, result, spark, state_partitions)
     return spark.read.schema(LANDED_BARS).parquet(result).select(*LANDED_COLUMNS)
 
 

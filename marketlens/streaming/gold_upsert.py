@@ -26,6 +26,7 @@ def stream_gold_upsert(
     checkpoint: str,
     files_per_batch: int | None = None,
     buckets: int = DEFAULT_BUCKETS,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     def merge(batch: DataFrame, batch_id: int) -> None:
         gold_incremental_merge(
@@ -37,5 +38,5 @@ def stream_gold_upsert(
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
     )
-    run_available(writer)
+    run_available(writer, None, spark, state_partitions)
     return spark.read.parquet(gold_path).select(*GOLD_COLUMNS)

@@ -46,6 +46,7 @@ def stream_latest_bar(
     table: str,
     checkpoint: str,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Upsert each ticker's latest usable bar into ``table``; returns the table."""
 
@@ -58,5 +59,5 @@ def stream_latest_bar(
         .foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
     )
-    run_available(writer)
+    run_available(writer, None, spark, state_partitions)
     return spark.read.parquet(table).select(*LATEST_COLUMNS)

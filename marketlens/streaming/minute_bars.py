@@ -61,6 +61,7 @@ def stream_minute_bars(
     checkpoint: str,
     lateness: str = DEFAULT_LATENESS,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Minute bars to a file sink and late rows to quarantine; returns the bars.
 
@@ -81,5 +82,5 @@ def stream_minute_bars(
         .option("checkpointLocation", f"{checkpoint}/minutes")
         .outputMode("append")
     )
-    run_available(bars, minute_path)
+    run_available(bars, minute_path, spark, state_partitions)
     return spark.read.parquet(minute_path).select(*MINUTE_COLUMNS)
