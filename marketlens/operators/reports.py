@@ -388,3 +388,23 @@ def gap_report(gold: DataFrame, calendar: DataFrame) -> DataFrame:
         (F.col("_p1") - F.col("_p0") + F.lit(1)).cast("long").alias("expected_days"),
         (F.col("_p1") - F.col("_p0") + F.lit(1) - F.col("bars")).cast("long").alias("missing_days"),
     )
+
+
+def sector_index_series(gold: DataFrame, base: float = 100.0) -> DataFrame:
+    """An equal-weighted daily return index per sector.
+
+    Per non-NULL sector and date: ``constituents`` (tickers with a return that
+    day), ``avg_daily_return`` (their mean return) and ``index_level`` =
+    ``base`` times the running product of ``1 + avg_daily_return``.  The
+    running product is a window over one sector's dates, which the calendar
+    bounds; the daily means are a partial aggregate first.
+    """
+    daily = (
+        gold.where(F.col("sector").isNotNull() & F.col("daily_return").isNotNull())
+        .groupBy("sector", "date")
+        .agg(F.count(F.lit(1)).alias("constituents"), F.avg("daily_return").alias("avg_daily_return"))
+    )
+    w = Window.partitionBy("sector").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn(
+        "index_level", F.lit(base) * F.product(F.lit(1.0) + F.col("avg_daily_return")).over(w)
+    ).select("sector", "date", "constituents", "avg_daily_return", "index_level")

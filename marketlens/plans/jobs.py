@@ -334,6 +334,11 @@ def sector_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sector_rotation(gold(spark, data_dir))
 
 
+def sector_index_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-weighted daily return index per sector, based at 100."""
+    return reports.sector_index_series(gold(spark, data_dir))
+
+
 def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading days missing per ticker; the calendar is every date with a silver bar."""
     # Gold feeds both the spans and the calendar; compute it once.

@@ -66,7 +66,7 @@ _OVER_GOLD = (
     "valid_row_count", "sample_per_bucket", "preview", "scan_report_columns", "ticker_overview",
     "universe_avg_return", "pairwise_correlation", "universe_correlation",
     "sector_pair_correlation", "resample_weekly_bars", "max_drawdown",
-    "sector_rotation", "gap_report", "align_pair_returns",
+    "sector_rotation", "gap_report", "align_pair_returns", "sector_index_series",
 )
 # Queries whose statement reads the landed tables directly.
 _STANDALONE = (
