@@ -120,3 +120,20 @@ def test_refresh_after_a_stop_leaves_whole_layers(spark, sf001):
     assert again.count() == n == jobs.gold(spark, sf001).count()
     assert spark.read.parquet(paths.silver).where(F.col("ticker") == "STRAY").count() == 0
     assert spark.read.parquet(paths.bronze).count() == spark.read.parquet(f"{sf001}/bars_daily.parquet").count()
+
+
+def test_sector_index_series_on_built_rows(spark):
+    from marketlens.operators.reports import sector_index_series
+
+    d0 = dt.date(2024, 1, 1)
+    rows = [
+        ("A", d0, "S", None), ("B", d0, "S", None),
+        ("A", d0 + dt.timedelta(days=1), "S", 0.10), ("B", d0 + dt.timedelta(days=1), "S", -0.10),
+        ("A", d0 + dt.timedelta(days=2), "S", 0.10), ("B", d0 + dt.timedelta(days=2), "S", 0.30),
+        ("C", d0 + dt.timedelta(days=2), None, 0.50),
+    ]
+    df = spark.createDataFrame(rows, "ticker string, date date, sector string, daily_return double")
+    out = [tuple(r) for r in sector_index_series(df).orderBy("date").collect()]
+    assert [r[1] for r in out] == [d0 + dt.timedelta(days=1), d0 + dt.timedelta(days=2)]
+    assert out[0][2:4] == (2, 0.0) and out[0][4] == pytest.approx(100.0)
+    assert out[1][3] == pytest.approx(0.2) and out[1][4] == pytest.approx(120.0)
