@@ -200,7 +200,9 @@ def add_indicators_blocked(
             F.lit(0),
         ),
     ).drop("_n")
-    numbered = pieces.join(offsets, [key, "_chunk"]).withColumn(
+    offsets = offsets.withColumnRenamed(key, "_key").withColumnRenamed("_chunk", "_piece")
+    on = pieces[key].eqNullSafe(offsets["_key"]) & (pieces["_chunk"] == offsets["_piece"])
+    numbered = pieces.join(offsets, on).drop("_key", "_piece").withColumn(
         "_idx",
         F.col("_offset")
         + F.row_number().over(Window.partitionBy(key, "_chunk").orderBy(order_by))

@@ -140,3 +140,14 @@ def test_adding_other_tickers_changes_nothing(spark):
     alone = gold_from_silver(spark.createDataFrame(a, SILVER))
     both = gold_from_silver(spark.createDataFrame(a + b, SILVER)).where(F.col("ticker") == "A")
     assert_same_rows([tuple(r) for r in both.collect()], [tuple(r) for r in alone.collect()])
+
+
+def test_blocked_keeps_a_null_series_key(spark):
+    df = _random_series(spark, n_hot=120, n_cold=30)
+    df = df.withColumn("ticker", F.when(F.col("ticker") == "COLD.NS", F.lit(None)).otherwise(F.col("ticker")))
+    plain = add_indicators(df, ("ticker",), "minute")
+    blocked = add_indicators_blocked(df, "ticker", "minute", block_rows=40)
+    assert blocked.where(F.col("ticker").isNull()).count() == 30
+    assert_same_rows(
+        [tuple(r) for r in blocked.collect()], [tuple(r) for r in plain.collect()], rel=1e-9, abs_tol=1e-12
+    )
