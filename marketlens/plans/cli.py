@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators.cleaning import attach_sector
 from marketlens.operators.reports import close_totals
 from marketlens.plans import bundles, layers
+from marketlens.session import build_session
 from marketlens.sources.landed import read_sector_map
 from marketlens.sources.layers import write_layer
 
@@ -60,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--root", required=True, help="folder for the stored layers")
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("marketlens").getOrCreate()
+    spark = build_session()
     result = run(spark, args.data, args.root)
     result.show(args.show, truncate=False)
 
