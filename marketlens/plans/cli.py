@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators.cleaning import attach_sector
 from marketlens.operators.reports import close_totals
 from marketlens.plans import bundles, layers
+from marketlens.plans.incremental import read_table
 from marketlens.session import build_session
 from marketlens.sources.landed import read_sector_map
 from marketlens.sources.layers import write_layer
@@ -37,6 +38,13 @@ def _flag(env: Mapping[str, str], name: str) -> bool:
     return env.get(name, "").strip().lower() in _TRUE
 
 
+def _stored(spark: SparkSession, path: str, layer: str) -> DataFrame:
+    table = read_table(spark, path)
+    if table is None:
+        raise FileNotFoundError(f"no stored {layer} layer at {path}; run a full refresh first")
+    return table
+
+
 def run(
     spark: SparkSession, data_dir: str, root: str, env: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -44,12 +52,12 @@ def run(
     paths = layers.LayerPaths(root)
     sectors = f"{data_dir.rstrip('/')}/sector_map.parquet"
     if _flag(env, "MARKETLENS_CLOSE_TOTALS"):
-        bronze = spark.read.parquet(paths.bronze)
+        bronze = _stored(spark, paths.bronze, "bronze")
         totals = attach_sector(close_totals(bronze), read_sector_map(spark, sectors))
         write_layer(totals.select("ticker", "sum_close", "sector"), paths.close_totals)
         return spark.read.parquet(paths.close_totals)
     if _flag(env, "MARKETLENS_DETAILED_REPORT"):
-        return bundles.detailed_report(spark.read.parquet(paths.gold))
+        return bundles.detailed_report(_stored(spark, paths.gold, "gold"))
     return layers.full_refresh(
         spark, f"{data_dir.rstrip('/')}/bars_daily.parquet", sectors, root
     )

@@ -137,3 +137,9 @@ def test_sector_index_series_on_built_rows(spark):
     assert [r[1] for r in out] == [d0 + dt.timedelta(days=1), d0 + dt.timedelta(days=2)]
     assert out[0][2:4] == (2, 0.0) and out[0][4] == pytest.approx(100.0)
     assert out[1][3] == pytest.approx(0.2) and out[1][4] == pytest.approx(120.0)
+
+
+def test_reports_need_stored_layers(spark):
+    root = scratch_dir(spark, "t_cli_empty")
+    with pytest.raises(FileNotFoundError):
+        run(spark, "unused", root, env={"MARKETLENS_DETAILED_REPORT": "1"})
