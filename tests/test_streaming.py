@@ -173,3 +173,21 @@ def test_gold_upsert_stream_equals_rebuild(spark):
     )
     want = gold_from_silver(silver_from_landed(spark.createDataFrame(rows, LANDED_BARS), sectors))
     assert_same_rows([tuple(r) for r in out.collect()], [tuple(r) for r in want.select(*GOLD_COLUMNS).collect()])
+
+
+def test_minute_bars_resume_from_checkpoint(spark):
+    rows = feed_rows(2000, seed=6)
+    root = scratch_dir(spark, "t_stream_minutes_restart")
+    ordered = sorted(rows, key=lambda r: r[8])
+    args = (f"{root}/landing", f"{root}/minutes", f"{root}/q", f"{root}/ckpt")
+    land(spark, ordered[:1000], f"{root}/landing", 2)
+    first = stream_minute_bars(spark, *args, files_per_batch=1).count()
+    land(spark, ordered[1000:], f"{root}/landing", 2, start_piece=2)
+    marker = end_marker(rows)
+    land(spark, marker, f"{root}/landing", 1, start_piece=4)
+    land(spark, [marker[0][:8] + (marker[0][8] + dt.timedelta(seconds=1),)], f"{root}/landing", 1, start_piece=5)
+    bars = stream_minute_bars(spark, *args, files_per_batch=1).where(F.col("ticker") != "~END")
+    got = [tuple(r) for r in bars.collect()]
+    want = resample_minutes(spark.createDataFrame(rows, LANDED_BARS).where(on_time("10 minutes")))
+    assert 0 < first < len(got)
+    assert_same_rows(got, [tuple(r) for r in want.collect()])
