@@ -82,6 +82,8 @@ def build_silver(
 ) -> DataFrame:
     """Clean bronze bars into silver and store them."""
     if "ingested_at" not in bronze.columns:
+        # A wide download carries no landing time; its (ticker, date) pairs are
+        # already unique, so no delivery has to be chosen.
         bronze = bronze.withColumn("ingested_at", F.lit(None).cast("timestamp"))
     write_layer(silver_from_landed(bronze, sectors, keep_nan=keep_nan), silver_path)
     return spark.read.schema(SILVER).parquet(silver_path)
