@@ -69,3 +69,16 @@ def test_correlation_does_not_join_returns_on_date(spark, sf001, no_aqe):
 def test_sample_per_bucket_limits_groups_before_the_shuffle(spark, sf001, no_aqe):
     text = plan(reports.sample_per_bucket(jobs.gold(spark, sf001)))
     assert "WindowGroupLimit" in text
+
+
+def test_stateful_streams_are_bounded_by_a_watermark(spark, sf001):
+    from marketlens.streaming.common import read_feed
+    from marketlens.streaming.dedupe import dedupe_stream
+    from marketlens.streaming.minute_bars import minute_bars_stream
+
+    feed = read_feed(spark, f"{sf001}/bars_1s.parquet")
+    for stream in (minute_bars_stream(feed), dedupe_stream(feed)):
+        assert stream.isStreaming
+        logical = stream._jdf.queryExecution().analyzed().toString()
+        assert "EventTimeWatermark" in logical and "10 minutes" in logical
+        assert "Aggregate" in logical
