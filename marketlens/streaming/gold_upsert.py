@@ -10,6 +10,8 @@ landed so far.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.plans.incremental import DEFAULT_BUCKETS, gold_incremental_merge
@@ -17,6 +19,23 @@ from marketlens.schemas import GOLD_COLUMNS
 from marketlens.streaming.common import read_feed, run_available
 
 
+def gold_merge_batch(
+    spark: SparkSession,
+    sectors: DataFrame,
+    silver_path: str,
+    gold_path: str,
+    buckets: int = DEFAULT_BUCKETS,
+) -> Callable[[DataFrame, int], None]:
+    """The per-batch merge, for ``writeStream.foreachBatch`` with any trigger."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        gold_incremental_merge(
+            spark, silver_path, gold_path, batch.checkpoint(eager=True), sectors, buckets=buckets
+        )
+
+    return merge
+
+
 def stream_gold_upsert(
     spark: SparkSession,
     landing_dir: str,
@@ -28,14 +47,9 @@ def stream_gold_upsert(
     buckets: int = DEFAULT_BUCKETS,
     state_partitions: int | None = None,
 ) -> DataFrame:
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        gold_incremental_merge(
-            spark, silver_path, gold_path, batch.checkpoint(eager=True), sectors, buckets=buckets
-        )
-
     writer = (
         read_feed(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(merge)
+        .writeStream.foreachBatch(gold_merge_batch(spark, sectors, silver_path, gold_path, buckets))
         .option("checkpointLocation", checkpoint)
     )
     run_available(writer, None, spark, state_partitions)

@@ -11,6 +11,8 @@ replayed batch leaves the table unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,15 @@ def latest_bar_stream(feed: DataFrame) -> DataFrame:
     )
 
 
+def latest_bar_upsert(spark: SparkSession, table: str) -> Callable[[DataFrame, int], None]:
+    """The per-batch upsert, for ``writeStream.foreachBatch`` with any trigger."""
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(spark, table, batch, ["ticker"], order_col="_order")
+
+    return upsert
+
+
 def stream_latest_bar(
     spark: SparkSession,
     landing_dir: str,
@@ -50,13 +61,10 @@ def stream_latest_bar(
 ) -> DataFrame:
     """Upsert each ticker's latest usable bar into ``table``; returns the table."""
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, table, batch, ["ticker"], order_col="_order")
-
     writer = (
         latest_bar_stream(read_feed(spark, landing_dir, files_per_batch))
         .writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        .foreachBatch(latest_bar_upsert(spark, table))
         .option("checkpointLocation", checkpoint)
     )
     run_available(writer, None, spark, state_partitions)
