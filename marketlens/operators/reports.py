@@ -45,10 +45,12 @@ def distinct_values(gold: DataFrame, column: str) -> DataFrame:
 
 
 def distinct_tickers(gold: DataFrame) -> DataFrame:
+    """Sorted distinct tickers, without NULL and the empty string."""
     return distinct_values(gold, "ticker")
 
 
 def distinct_sectors(gold: DataFrame) -> DataFrame:
+    """Sorted distinct sectors, without NULL and the empty string."""
     return distinct_values(gold, "sector")
 
 
@@ -64,6 +66,7 @@ def overview(gold: DataFrame) -> DataFrame:
 
 
 def date_span(gold: DataFrame) -> DataFrame:
+    """One row: earliest and latest date (NULLs when there are no rows)."""
     return gold.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date"))
 
 
@@ -152,6 +155,7 @@ def sector_avg_return(gold: DataFrame) -> DataFrame:
 
 
 def top_sectors(gold: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` sectors with the highest mean return, ties by sector."""
     return (
         sector_avg_return(gold)
         .orderBy(F.col("avg_daily_return").desc(), F.col("sector").asc())
@@ -160,6 +164,7 @@ def top_sectors(gold: DataFrame, n: int = 5) -> DataFrame:
 
 
 def bottom_sectors(gold: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` sectors with the lowest mean return, ties by sector."""
     return (
         sector_avg_return(gold)
         .orderBy(F.col("avg_daily_return").asc(), F.col("sector").asc())
@@ -182,6 +187,7 @@ def ticker_avg_return(gold: DataFrame, n: int = 20) -> DataFrame:
 
 
 def anomaly_counts(gold: DataFrame) -> DataFrame:
+    """Rows per non-NULL anomaly flag, largest count first."""
     return (
         gold.where(F.col("anomaly_flag").isNotNull())
         .groupBy("anomaly_flag")
@@ -191,6 +197,7 @@ def anomaly_counts(gold: DataFrame) -> DataFrame:
 
 
 def anomaly_counts_by_sector(gold: DataFrame) -> DataFrame:
+    """Rows per (sector, anomaly flag); the NULL sector is one group."""
     return (
         gold.groupBy("sector", "anomaly_flag")
         .agg(F.count(F.lit(1)).alias("records"))
@@ -199,6 +206,7 @@ def anomaly_counts_by_sector(gold: DataFrame) -> DataFrame:
 
 
 def top_zscores(gold: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` rows with the highest z-score, whatever their flag."""
     return (
         gold.where(F.col("z_score").isNotNull())
         .select("z_score", "date", "ticker", "sector", "daily_return", "anomaly_flag")
@@ -208,6 +216,7 @@ def top_zscores(gold: DataFrame, n: int = 20) -> DataFrame:
 
 
 def valid_row_count(gold: DataFrame) -> DataFrame:
+    """One row: the number of rows with both a sector and a return."""
     return _valid_returns(gold).agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -301,10 +310,12 @@ def universe_avg_return(gold: DataFrame, universes: DataFrame) -> DataFrame:
 
 
 def report_columns(gold: DataFrame) -> DataFrame:
+    """Gold narrowed to the eight report columns."""
     return gold.select(*REPORT_COLUMNS)
 
 
 def gold_columns(df: DataFrame) -> DataFrame:
+    """A DataFrame projected onto gold's 25 columns, in order."""
     return df.select(*GOLD_COLUMNS)
 
 

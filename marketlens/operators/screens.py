@@ -33,6 +33,7 @@ def _rsi_rows(snapshot: DataFrame) -> DataFrame:
 
 
 def overbought(snapshot: DataFrame, top_n: int = DEFAULT_TOP_N, level: float = 70.0) -> DataFrame:
+    """Snapshot tickers whose rounded RSI is above ``level``, highest first."""
     return (
         _rsi_rows(snapshot)
         .where(F.col("rsi") > F.lit(level))
@@ -42,6 +43,7 @@ def overbought(snapshot: DataFrame, top_n: int = DEFAULT_TOP_N, level: float = 7
 
 
 def oversold(snapshot: DataFrame, top_n: int = DEFAULT_TOP_N, level: float = 30.0) -> DataFrame:
+    """Snapshot tickers whose rounded RSI is below ``level``, lowest first."""
     return (
         _rsi_rows(snapshot)
         .where(F.col("rsi") < F.lit(level))

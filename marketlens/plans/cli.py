@@ -48,6 +48,7 @@ def _stored(spark: SparkSession, path: str, layer: str) -> DataFrame:
 def run(
     spark: SparkSession, data_dir: str, root: str, env: Mapping[str, str] | None = None
 ) -> DataFrame:
+    """Run the job the environment flags choose and return its result."""
     env = os.environ if env is None else env
     paths = layers.LayerPaths(root)
     sectors = f"{data_dir.rstrip('/')}/sector_map.parquet"
@@ -64,6 +65,7 @@ def run(
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the chosen job and print the first rows."""
     parser = argparse.ArgumentParser(prog="marketlens", description=__doc__.split("\n")[0])
     parser.add_argument("--data", required=True, help="folder of landed Parquet tables")
     parser.add_argument("--root", required=True, help="folder for the stored layers")

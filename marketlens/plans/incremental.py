@@ -40,6 +40,7 @@ DEFAULT_BUCKETS = 16
 
 
 def bucket_of(ticker: str = "ticker", buckets: int = DEFAULT_BUCKETS) -> Column:
+    """Bucket number of a ticker: a hash modulo ``buckets``."""
     return F.pmod(F.xxhash64(F.col(ticker)), F.lit(buckets)).cast("int")
 
 

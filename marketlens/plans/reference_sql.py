@@ -29,10 +29,12 @@ _CUSTOM_ORDER = (
 
 @cache
 def sql_text(name: str) -> str:
+    """The text of ``sql/<name>.sql``."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
 def gold_body(source: str = "silver", order: str = "date", sma: int = 20, rsi: int = 14, vol: int = 20) -> str:
+    """The gold statement over ``source`` ordered by ``order``, for the given frames."""
     return sql_text("gold").format(source=source, order=order, sma=sma, rsi=rsi, vol=vol)
 
 
@@ -117,6 +119,7 @@ def reference_sql(name: str) -> str | None:
 
 
 def reference_names() -> list[str]:
+    """Names of the jobs that have a reference statement."""
     names = [*_OVER_GOLD, *_STANDALONE, *_OVER_SECONDS]
     names += ["gold_from_wide", "gold_custom_periods", "daily_indicators_from_seconds",
               "weekly_indicators", "minute_indicators"]

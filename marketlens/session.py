@@ -17,6 +17,7 @@ def build_session(
     checkpoint_dir: str | None = None,
     app_name: str = "marketlens",
 ) -> SparkSession:
+    """Create (or reuse) a session with the library's settings; see the module docstring."""
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")

@@ -24,10 +24,12 @@ def read_landed_bars(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_sector_map(spark: SparkSession, path: str) -> DataFrame:
+    """The ticker-to-sector dimension under its schema."""
     return spark.read.schema(SECTOR_MAP).parquet(path).select("ticker", "sector")
 
 
 def read_universes(spark: SparkSession, path: str) -> DataFrame:
+    """Named ticker lists under their schema."""
     return spark.read.schema(UNIVERSES).parquet(path).select("universe", "ticker")
 
 

@@ -42,6 +42,7 @@ def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """A stored layer, optionally under an explicit schema."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

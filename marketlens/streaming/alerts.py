@@ -78,6 +78,7 @@ def frame_zscore(frame: list[float | None], current: float | None) -> float | No
 def score_ticker(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, period: int, threshold: float
 ) -> Iterator[pd.DataFrame]:
+    """State function: score one ticker's new minute bars and emit its alerts."""
     (ticker,) = key
     bars = pd.concat(list(batches)).sort_values("minute")
     if state.exists:
@@ -102,6 +103,7 @@ def score_ticker(
 
 
 def alerts_stream(minute_bars: DataFrame, period: int = 20, threshold: float = 2.0) -> DataFrame:
+    """Streaming alerts from a streaming DataFrame of minute bars."""
     return minute_bars.groupBy("ticker").applyInPandasWithState(
         lambda key, it, state: score_ticker(key, it, state, period, threshold),
         ALERT_SCHEMA,

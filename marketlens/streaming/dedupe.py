@@ -73,4 +73,5 @@ def stream_dedupe_bars(
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The rows the dedupe stream set aside as late."""
     return spark.read.schema(LANDED_BARS).parquet(quarantine).select(*LANDED_COLUMNS)

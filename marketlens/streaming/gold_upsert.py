@@ -47,6 +47,7 @@ def stream_gold_upsert(
     buckets: int = DEFAULT_BUCKETS,
     state_partitions: int | None = None,
 ) -> DataFrame:
+    """Merge every landed batch into silver and gold; returns stored gold."""
     writer = (
         read_feed(spark, landing_dir, files_per_batch)
         .writeStream.foreachBatch(gold_merge_batch(spark, sectors, silver_path, gold_path, buckets))

@@ -25,6 +25,7 @@ _VALUES = ("open", "high", "low", "close", "volume", "ingested_at")
 
 
 def usable_for_latest():
+    """Row predicate: ticker, bar time and the five prices and volume usable."""
     cond = F.col("ticker").isNotNull() & F.col("bar_time").isNotNull()
     for c in ("open", "high", "low", "close", "volume"):
         cond = cond & is_number(c)
@@ -32,6 +33,7 @@ def usable_for_latest():
 
 
 def latest_bar_stream(feed: DataFrame) -> DataFrame:
+    """Streaming latest usable bar per ticker (one state row per ticker)."""
     order = F.struct(F.col("bar_time"), (-F.unix_micros("ingested_at")).alias("first_delivery"))
     packed = F.max(F.struct(order.alias("_order"), *[F.col(c) for c in ("bar_time", *_VALUES)]))
     return (
