@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, host_rules, mixing, quality_model, url_filter
+from marketlens.llm import decontamination, host_rules, mixing, quality_model, repeated_passages, similar_sets, url_filter
 
 #: Rules of the url job: (host, path, verdict).
 URL_RULES = [
@@ -68,3 +68,15 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     pages = _table(spark, data_dir, "pages")
     return url_filter.judge_urls(pages, rules, url_filter.hosts_with_words(pages, BLOCKED_HOST_WORDS))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier document has, as a digest."""
+    kept = repeated_passages.remove_repeats(_table(spark, data_dir, "documents"))
+    digest = F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_words", "n_removed", digest)
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document and its number of links."""
+    return similar_sets.join_similar(_table(spark, data_dir, "documents"))
