@@ -6,10 +6,24 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages`` as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import decontamination, host_rules, mixing, quality_model, repeated_passages, similar_sets, url_filter
+from marketlens.llm import (
+    decontamination,
+    host_rules,
+    mixing,
+    pseudonyms,
+    quality_model,
+    repeated_passages,
+    secret_scan,
+    similar_sets,
+    training_order,
+    url_filter,
+)
+from marketlens.sources.layers import scratch_dir
 
 #: Rules of the url job: (host, path, verdict).
 URL_RULES = [
@@ -65,7 +79,8 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block the url of every page, by rules and a list of hosts."""
-    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    values = ", ".join(f"('{host}', '{path}', '{verdict}')" for host, path, verdict in URL_RULES)
+    rules = spark.sql(f"select * from values {values} as rules(host, path, verdict)")
     pages = _table(spark, data_dir, "pages")
     return url_filter.judge_urls(pages, rules, url_filter.hosts_with_words(pages, BLOCKED_HOST_WORDS))
 
@@ -80,3 +95,26 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document and its number of links."""
     return similar_sets.join_similar(_table(spark, data_dir, "documents"))
+
+
+def write_training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token shards to a new folder; the place of every sequence."""
+    return shards_of(_table(spark, data_dir, "documents"))
+
+
+def shards_of(docs: DataFrame) -> DataFrame:
+    """Write ``docs`` as token shards under the checkpoint folder, with the vocabulary in ``TOKENIZER_DIR``."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    folder = scratch_dir(docs.sparkSession, "token-shards")
+    return training_order.write_training_order(docs, ranks, folder).withColumn("folder", F.lit(folder))
+
+
+def pseudonymise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with pseudonyms for personal data; set the key in ``PSEUDONYM_KEY``."""
+    key = os.environ.get("PSEUDONYM_KEY", "unsafe default key")
+    return pseudonyms.replace_personal_data(_table(spark, data_dir, "documents"), key)
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets found in all documents."""
+    return secret_scan.scan(_table(spark, data_dir, "documents"))
