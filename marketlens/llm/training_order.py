@@ -32,15 +32,20 @@ ROUNDS = 6
 
 #: How the byte-level vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A white-space run with the word behind it; the split pattern never matches across its start.
-_PIECE = re.compile(r"[\t-\r ]*[^\t-\r ]+|[\t-\r ]+")
-#: White space outside ASCII's, which could join two pieces.
-_WIDE_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-_CACHED_PIECES = 500_000
+#: White space that a text may hold besides single spaces and line feeds.
+_ODD_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_CACHED_WORDS = 500_000
+#: Texts that are tokenised together.
+_TEXTS = 500
 
 
 class Encoder(dict):
-    """Texts to little-endian token ids; remembers the ids of words it has seen."""
+    """Texts to little-endian token ids.
+
+    The split pattern never matches across the start of a single space, so words
+    can be tokenised apart, each with the space before it.  The dictionary keeps
+    the ids of words seen before, and new words are tokenised in one call.
+    """
 
     def __init__(self, ranks: bytes) -> None:
         import tiktoken
@@ -49,18 +54,48 @@ class Encoder(dict):
         self.end = max(vocabulary.values()) + 1
         self.kind = np.dtype("<u2" if self.end < 1 << 16 else "<u4")
         self.bpe = tiktoken.Encoding("packed", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
+        self.gap = vocabulary[b"\t"]
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= _CACHED_PIECES:
-            self.clear()
-        ids = self[piece] = np.array(self.bpe.encode_ordinary(piece), self.kind).tobytes()
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.bpe.encode_ordinary(text), self.kind).tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._whole(" " + word)
         return ids
 
-    def encode(self, text: str) -> bytes:
-        """The ids of the whole text, equal to those of one pass over it."""
-        if _WIDE_SPACE.search(text):
-            return np.array(self.bpe.encode_ordinary(text), self.kind).tobytes()
-        return b"".join([self[piece] for piece in _PIECE.findall(text)])
+    def _learn(self, words: set[str]) -> None:
+        """Tokenise the new words in one text; the tabs between them are tokens of their own."""
+        new = [w for w in words if w not in self and w and w[0] != "\n" != w[-1]]
+        if not new:
+            return
+        if len(self) + len(new) > _CACHED_WORDS:
+            self.clear()
+        ids = np.array(self.bpe.encode_ordinary(" " + "\t ".join(new)), self.kind)
+        width, raw = self.kind.itemsize, ids.tobytes()
+        gaps = np.flatnonzero(ids == self.gap) * width
+        starts, stops = [0, *(gaps + width).tolist()], [*gaps.tolist(), len(raw)]
+        self.update(zip(new, [raw[a:b] for a, b in zip(starts, stops, strict=True)], strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each whole text, equal to those of one pass over it."""
+        plain = [
+            not ("  " in t or " \n" in t or "\n " in t or _ODD_SPACE.search(t)) for t in texts
+        ]
+        words = [t.split(" ") if easy else [] for t, easy in zip(texts, plain)]
+        self._learn(set().union(*(w[1:] for w in words)))
+        return [
+            self._whole(w[0]) + b"".join([self[x] for x in w[1:]]) if easy else self._whole(t)
+            for t, w, easy in zip(texts, words, plain)
+        ]
+
+
+def _encoded(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    """``doc_id`` and token ids of every text that is not NULL or empty."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _TEXTS):
+            part = batch.slice(start, _TEXTS)
+            rows = [(i, t) for i, t in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()) if t]
+            yield from zip([i for i, _ in rows], encoder.encode([t for _, t in rows]))
 
 
 def _encoder(ranks: bytes) -> Encoder:
@@ -101,10 +136,8 @@ def permute(index: np.ndarray, count: int, key: int) -> np.ndarray:
 def _count(ranks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, size = _encoder(ranks.value), 0
-        for batch in batches:
-            for text in batch.column("text"):
-                if text := text.as_py():
-                    size += len(encoder.encode(text)) // encoder.kind.itemsize + 1
+        for _, ids in _encoded(encoder, batches):
+            size += len(ids) // encoder.kind.itemsize + 1
         yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "tokens": [size]})
 
     return run
@@ -129,21 +162,18 @@ def _pack(ranks, first: dict[int, int], total: int, key: int, length: int):
             )
 
         ready: list[tuple[bytes, list[int], int]] = []
-        for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                if not (text := text.as_py()):
-                    continue
-                held += encoder.encode(text) + end
-                docs.append(doc_id)
-                at = 0
-                while len(held) - at >= stride:
-                    ready.append((bytes(held[at : at + stride]), docs, length))
-                    at += stride
-                    docs = [doc_id] if len(held) > at else []
-                del held[:at]
-                if len(ready) >= 1000:
-                    yield rows(ready)
-                    number, ready = number + len(ready), []
+        for doc_id, ids in _encoded(encoder, batches):
+            held += ids + end
+            docs.append(doc_id)
+            at = 0
+            while len(held) - at >= stride:
+                ready.append((bytes(held[at : at + stride]), docs, length))
+                at += stride
+                docs = [doc_id] if len(held) > at else []
+            del held[:at]
+            if len(ready) >= 1000:
+                yield rows(ready)
+                number, ready = number + len(ready), []
         if held:
             ready.append((bytes(held) + end * (length - len(held) // width), docs, len(held) // width))
         if ready:
@@ -220,7 +250,7 @@ def write_training_order(
     with open(ranks_file, "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    counts = rows.select("text").mapInArrow(_count(ranks), "part long, tokens long").collect()
+    counts = rows.mapInArrow(_count(ranks), "part long, tokens long").collect()
     first, total = {0: 0}, 0
     for part, tokens in sorted(map(tuple, counts)):
         first[part] = total
