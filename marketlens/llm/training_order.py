@@ -17,13 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.stored import stored
-from marketlens.llm.words import mix
+from marketlens.llm.words import BETWEEN_SPACES, Texts, find_words, mix, text_chunks
 
 #: Tokens in a sequence, and sequences in a shard file.
 SEQUENCE_TOKENS = 2048
@@ -32,19 +33,19 @@ ROUNDS = 6
 
 #: How the byte-level vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: White space that a text may hold besides single spaces and line feeds.
-_ODD_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-_CACHED_WORDS = 500_000
-#: Texts that are tokenised together.
-_TEXTS = 500
+#: Texts whose white space is not just single spaces and line feeds inside.
+_ODD_SPACE = (
+    r"  | \n|\n |\A[ \n]|[ \n]\z|[\t\x0B-\r\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+#: Bytes of text that are tokenised together.
+_CHUNK_BYTES = 16 << 20
 
 
-class Encoder(dict):
-    """Texts to little-endian token ids.
+class Encoder:
+    """Texts to token ids, with each distinct word tokenised once per chunk of text.
 
     The split pattern never matches across the start of a single space, so words
-    can be tokenised apart, each with the space before it.  The dictionary keeps
-    the ids of words seen before, and new words are tokenised in one call.
+    can be tokenised apart, each with the space before it.
     """
 
     def __init__(self, ranks: bytes) -> None:
@@ -54,58 +55,55 @@ class Encoder(dict):
         self.end = max(vocabulary.values()) + 1
         self.kind = np.dtype("<u2" if self.end < 1 << 16 else "<u4")
         self.bpe = tiktoken.Encoding("packed", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary, special_tokens={})
-        self.gap = vocabulary[b"\t"]
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.bpe.encode_ordinary(text), self.kind).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self._whole(" " + word)
-        return ids
-
-    def _learn(self, words: set[str]) -> None:
-        """Tokenise the new words in one text; the tabs between them are tokens of their own."""
-        new = [w for w in words if w not in self and w and w[0] != "\n" != w[-1]]
-        if not new:
-            return
-        if len(self) + len(new) > _CACHED_WORDS:
-            self.clear()
-        ids = np.array(self.bpe.encode_ordinary(" " + "\t ".join(new)), self.kind)
-        width, raw = self.kind.itemsize, ids.tobytes()
-        gaps = np.flatnonzero(ids == self.gap) * width
-        starts, stops = [0, *(gaps + width).tolist()], [*gaps.tolist(), len(raw)]
-        self.update(zip(new, [raw[a:b] for a, b in zip(starts, stops, strict=True)], strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each whole text, equal to those of one pass over it."""
-        plain = [
-            not ("  " in t or " \n" in t or "\n " in t or _ODD_SPACE.search(t)) for t in texts
-        ]
-        words = [t.split(" ") if easy else [] for t, easy in zip(texts, plain)]
-        self._learn(set().union(*(w[1:] for w in words)))
-        return [
-            self._whole(w[0]) + b"".join([self[x] for x in w[1:]]) if easy else self._whole(t)
-            for t, w, easy in zip(texts, words, plain)
-        ]
-
-
-def _encoded(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+        self.tab = vocabulary[b"\t"]
+
+    def _whole(self, text: str) -> np.ndarray:
+        return np.array(self.bpe.encode_ordinary(text), self.kind)
+
+    def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each whole text, equal to those of one pass over it; none for NULL."""
+        odd = pc.fill_null(pc.match_substring_regex(column, _ODD_SPACE), False).to_numpy(zero_copy_only=False)
+        for texts in text_chunks(column, _CHUNK_BYTES):
+            apart = ~odd[texts.first_row : texts.first_row + texts.rows]
+            ids, offsets = self._by_word(texts, apart)
+            for row, easy in enumerate(apart.tolist()):
+                if easy:
+                    yield ids[offsets[row] : offsets[row + 1]]
+                else:
+                    yield self._whole(texts.data[texts.offsets[row] : texts.offsets[row + 1]].tobytes().decode())
+
+    def _by_word(self, texts: Texts, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the rows flagged in ``apart``, one after the other, and their offsets."""
+        words = find_words(texts, BETWEEN_SPACES)
+        sizes = np.diff(words.bounds)
+        first = np.zeros(len(words.hashes), bool)
+        first[words.bounds[:-1][sizes > 0]] = True
+        used = np.flatnonzero(np.repeat(apart, sizes))
+        if not len(used):
+            return np.empty(0, self.kind), np.zeros(texts.rows + 1, np.int64)
+        keys = np.where(first, mix(words.hashes), words.hashes)[used]
+        _, index, number = np.unique(keys, return_index=True, return_inverse=True)
+        distinct, raw = used[index], texts.data.tobytes()
+        # Every word follows a tab, which is a token of its own and marks where the word begins.
+        listed = b"".join(
+            (b"\t" if head else b"\t ") + raw[a:b]
+            for a, b, head in zip(words.starts[distinct].tolist(), words.ends[distinct].tolist(), first[distinct].tolist())
+        )
+        ids = self._whole(listed.decode())
+        tabs = np.append(np.flatnonzero(ids == self.tab), len(ids))
+        length = np.zeros(len(words.hashes), np.int64)
+        length[used] = (np.diff(tabs) - 1)[number]
+        ends = np.append(0, np.cumsum(length))
+        shift = (tabs[:-1] + 1)[number] - ends[used]
+        return ids[np.repeat(shift, length[used]) + np.arange(ends[-1])], ends[words.bounds]
+
+
+def _encoded(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     """``doc_id`` and token ids of every text that is not NULL or empty."""
     for batch in batches:
-        for start in range(0, batch.num_rows, _TEXTS):
-            part = batch.slice(start, _TEXTS)
-            rows = [(i, t) for i, t in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()) if t]
-            yield from zip([i for i, _ in rows], encoder.encode([t for _, t in rows]))
-
-
-def _encoder(ranks: bytes) -> Encoder:
-    """One encoder per worker process: kept in the tokenizer library's own registry, which outlives a task."""
-    from tiktoken import registry
-
-    name = f"marketlens-{zlib.crc32(ranks)}"
-    if name not in registry.ENCODINGS:
-        registry.ENCODINGS[name] = Encoder(ranks)
-    return registry.ENCODINGS[name]
+        for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
+            if len(ids):
+                yield doc_id, ids
 
 
 def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -135,9 +133,9 @@ def permute(index: np.ndarray, count: int, key: int) -> np.ndarray:
 
 def _count(ranks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, size = _encoder(ranks.value), 0
+        encoder, size = Encoder(ranks.value), 0
         for _, ids in _encoded(encoder, batches):
-            size += len(ids) // encoder.kind.itemsize + 1
+            size += len(ids) + 1
         yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "tokens": [size]})
 
     return run
@@ -147,7 +145,7 @@ def _pack(ranks, first: dict[int, int], total: int, key: int, length: int):
     """Sequences of one partition with their slots; the last one is filled up with end tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks.value)
+        encoder = Encoder(ranks.value)
         width = encoder.kind.itemsize
         end = np.array([encoder.end], encoder.kind).tobytes()
         stride, part = length * width, TaskContext.get().partitionId()
@@ -163,7 +161,7 @@ def _pack(ranks, first: dict[int, int], total: int, key: int, length: int):
 
         ready: list[tuple[bytes, list[int], int]] = []
         for doc_id, ids in _encoded(encoder, batches):
-            held += ids + end
+            held += ids.tobytes() + end
             docs.append(doc_id)
             at = 0
             while len(held) - at >= stride:

@@ -74,6 +74,8 @@ def _normalised() -> Alphabet:
 
 #: Words between ASCII white space, unchanged.
 SPACED = _spaced()
+#: Everything between spaces, line feeds included.
+BETWEEN_SPACES = _alphabet(np.arange(256) != 32, lower=False)
 #: Runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased.
 NORMALISED = _normalised()
 
