@@ -267,4 +267,5 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     marked = rows.join(hits, keys, "left").filter(
         F.col("hits").isNull() | (F.size("hits") < max_share * F.col("n_words"))
     )
-    return marked.select("doc.*", "hits").mapInArrow(_cut, docs.schema)
+    marks = "hits" + "_" * max(map(len, docs.columns))  # a name that no column of the documents has
+    return marked.select("doc.*", F.col("hits").alias(marks)).mapInArrow(_cut, docs.schema)
