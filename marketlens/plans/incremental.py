@@ -7,9 +7,12 @@ rewrites only the partitions its batch reaches:
 1. the batch is reduced to its latest delivery per key (a partial aggregate);
 2. the reached partitions of the stored table are read (partition pruning),
    the batch is added and the latest delivery per key is kept again;
-3. the result is checkpointed to the session's checkpoint folder, which cuts
-   its lineage from the table about to be replaced, and written back with
-   dynamic partition overwrite, replacing exactly those partitions.
+3. the result is staged in a folder next to the table, and written back from
+   there with dynamic partition overwrite, replacing exactly those partitions.
+
+The overwrite deletes a partition before its new content is in place.  If a
+merge stops in between, the next merge into the table finds the staged content
+and finishes the replacement first, so no row is lost.
 
 A daily landing therefore rewrites the current year of each bucket, not the
 whole history.  Gold follows silver: every ticker with new bars is recomputed
@@ -19,16 +22,20 @@ rewritten.
 
 Merging is idempotent: the kept row per key is the maximum of
 ``(ingested_at, values...)``, so applying a batch twice, or splitting the
-same landings into different batches, yields the same table.  A stop at any
-point is recovered by re-running the same merge.
+same landings into different batches, yields the same table.  The number of
+buckets is kept with the table, and a merge with another number is refused.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
+from marketlens.functions.columns import utc_date
 from marketlens.operators.cleaning import attach_sector, clean_bars, latest_delivery
 from marketlens.operators.indicators import DEFAULT_PERIODS, Periods, gold_from_silver
 from marketlens.operators.joins import fits_broadcast, join_dimension
@@ -48,27 +55,34 @@ def with_partitions(df: DataFrame, buckets: int, time_col: str | None) -> DataFr
     """Add the partition columns: ticker bucket, and year of ``time_col`` if given."""
     out = df.withColumn(BUCKET, bucket_of("ticker", buckets))
     if time_col is not None:
-        out = out.withColumn(YEAR, F.year(time_col))
+        out = out.withColumn(YEAR, F.year(_utc_date(df, time_col)))
     return out
 
 
+def _utc_date(df: DataFrame, time_col: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone; a date as it is."""
+    return F.col(time_col) if df.schema[time_col].dataType == DateType() else utc_date(time_col)
+
+
 def _parts(time_col: str | None) -> list[str]:
     return [BUCKET] if time_col is None else [BUCKET, YEAR]
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table at ``path``, or ``None`` when nothing is stored there yet."""
+    _finish_stopped_merges(spark, path)
     try:
-        df = spark.read.parquet(path)
-        df.schema  # resolves the file listing
-        return df
-    except AnalysisException:
-        return None
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        # The second class means a folder without data files, as an empty first batch leaves it.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _write(df: DataFrame, path: str, parts: list[str]) -> None:
     (
-        df.repartition(*parts)
+        df.hint("rebalance", *parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
@@ -76,6 +90,33 @@ def _write(df: DataFrame, path: str, parts: list[str]) -> None:
     )
 
 
+def _staging(spark: SparkSession, path: str):
+    """The file system of a table, and the folder beside it where merges stage their content."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "__staged")
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def _finish_stopped_merges(spark: SparkSession, path: str) -> None:
+    """Replace the partitions of every merge that staged its content and then stopped."""
+    files, folder = _staging(spark, path)
+    if not files.exists(folder):
+        return
+    new = spark._jvm.org.apache.hadoop.fs.Path
+    for status in files.listStatus(folder):
+        staged = status.getPath()
+        done = new(staged, "_DONE")
+        if files.exists(new(staged, "_SUCCESS")) and not files.exists(done):
+            content = spark.read.parquet(staged.toString())
+            _write(content, path, [p for p in (BUCKET, YEAR) if p in content.columns])
+            files.create(done).close()
+
+
+def _check_buckets(stored: DataFrame, buckets: int) -> None:
+    kept = stored.schema["ticker"].metadata.get("buckets", buckets)
+    if kept != buckets:
+        raise ValueError(f"the table has {kept} buckets; merge with buckets={kept}")
+
+
 def _partition_key(parts: list[str]) -> Column:
     return F.concat_ws(":", *[F.col(p).cast("string") for p in parts])
 
@@ -90,10 +131,17 @@ def _only(touched: list[str], parts: list[str]) -> Column:
     return _partition_key(parts).isin(touched)
 
 
-def replace_partitions(spark: SparkSession, path: str, content: DataFrame, parts: list[str]) -> DataFrame:
-    """Write ``content`` as the new content of the partitions it holds."""
-    _write(content.checkpoint(eager=True), path, parts)
-    return spark.read.parquet(path)
+def replace_partitions(
+    spark: SparkSession, path: str, content: DataFrame, parts: list[str], buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Write ``content`` as the new content of the partitions it holds; safe against a stop at any point."""
+    files, folder = _staging(spark, path)
+    staged = f"{folder.toString()}/{uuid.uuid4().hex}"
+    marked = content.withColumn("ticker", F.col("ticker").alias("ticker", metadata={"buckets": buckets}))
+    marked.write.parquet(staged)
+    _write(spark.read.parquet(staged), path, parts)
+    files.delete(spark._jvm.org.apache.hadoop.fs.Path(staged), True)
+    return spark.read.schema(content.schema).parquet(path)
 
 
 def merge_latest(
@@ -116,8 +164,8 @@ def merge_latest(
     incoming = with_partitions(latest_delivery(batch, keys, order_col, values), buckets, time_col)
     stored = read_table(spark, path)
     if stored is None:
-        _write(incoming, path, parts)
-        return spark.read.parquet(path).select(*columns)
+        return replace_partitions(spark, path, incoming, parts, buckets).select(*columns)
+    _check_buckets(stored, buckets)
     touched = _touched(incoming, parts)
     if not touched:
         return stored.select(*columns)
@@ -125,7 +173,7 @@ def merge_latest(
     merged = latest_delivery(
         current.unionByName(incoming.select(*columns, *parts)), keys, order_col, [*values, *parts]
     )
-    return replace_partitions(spark, path, merged, parts).select(*columns)
+    return replace_partitions(spark, path, merged, parts, buckets).select(*columns)
 
 
 def silver_upsert(
@@ -165,14 +213,16 @@ def gold_incremental_merge(
     only the (bucket, year) partitions from ``since``'s year on are rewritten.
     Returns gold's 25 columns.
     """
-    silver_upsert(spark, silver_path, landed_batch, sectors, buckets)
-    silver = spark.read.parquet(silver_path)
+    merged = silver_upsert(spark, silver_path, landed_batch, sectors, buckets)
+    silver = read_table(spark, silver_path)
+    if silver is None:  # no complete bar has landed yet
+        return gold_from_silver(merged, periods).select(*GOLD_COLUMNS)
     stored = read_table(spark, gold_path)
     parts = _parts("date")
     if stored is None:
         built = with_partitions(gold_from_silver(silver.select(*SILVER_COLUMNS), periods), buckets, "date")
-        _write(built, gold_path, parts)
-        return spark.read.parquet(gold_path).select(*GOLD_COLUMNS)
+        return replace_partitions(spark, gold_path, built, parts, buckets).select(*GOLD_COLUMNS)
+    _check_buckets(stored, buckets)
 
     changes = (
         clean_bars(landed_batch)
@@ -215,4 +265,4 @@ def gold_incremental_merge(
         small=small,
     ).where(F.col("_since").isNull() | (F.col("date") < F.col("_since")))
     content = kept.select(*GOLD_COLUMNS, *parts).unionByName(fresh)
-    return replace_partitions(spark, gold_path, content, parts).select(*GOLD_COLUMNS)
+    return replace_partitions(spark, gold_path, content, parts, buckets).select(*GOLD_COLUMNS)

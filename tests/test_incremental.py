@@ -2,12 +2,14 @@
 
 import datetime as dt
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators.cleaning import silver_from_landed
 from marketlens.operators.indicators import gold_from_silver
+from marketlens.plans import incremental
 from marketlens.plans.incremental import gold_incremental_merge, merge_latest, silver_upsert
 from marketlens.schemas import GOLD_COLUMNS, LANDED_BARS, SECTOR_MAP, SILVER_COLUMNS
 from marketlens.sources.layers import scratch_dir
@@ -126,3 +128,51 @@ def test_merge_rewrites_only_reached_partitions(spark, sectors):
     want = gold_from_silver(silver_from_landed(landed, sectors))
     got = spark.read.parquet(f"{root}/gold").select(*GOLD_COLUMNS)
     assert_same_rows(rows(got, GOLD_COLUMNS), rows(want, GOLD_COLUMNS), rel=1e-9, abs_tol=1e-12)
+
+
+def test_a_merge_stopped_between_delete_and_write_loses_nothing(spark, landed, sectors, monkeypatch):
+    root = scratch_dir(spark, "test_stopped_merge")
+    first, second = cut(landed, 60)
+    gold_incremental_merge(spark, f"{root}/silver", f"{root}/gold", first, sectors)
+
+    write = incremental._write
+
+    def stop(df, path, parts):
+        # What a stop leaves behind: the old partitions are gone, the new ones not in place.
+        parts_reached = [r[0] for r in df.select(incremental.BUCKET).distinct().collect()]
+        for bucket in parts_reached:
+            shutil.rmtree(f"{path.removeprefix('file:')}/{incremental.BUCKET}={bucket}")
+        raise InterruptedError
+
+    monkeypatch.setattr(incremental, "_write", stop)
+    with pytest.raises(InterruptedError):
+        silver_upsert(spark, f"{root}/silver", second, sectors)
+    monkeypatch.setattr(incremental, "_write", write)
+    gold = gold_incremental_merge(spark, f"{root}/silver", f"{root}/gold", second, sectors)
+    silver = silver_from_landed(landed, sectors)
+    assert_same_rows(rows(spark.read.parquet(f"{root}/silver"), SILVER_COLUMNS), rows(silver, SILVER_COLUMNS))
+    assert_same_rows(rows(gold, GOLD_COLUMNS), rows(gold_from_silver(silver), GOLD_COLUMNS))
+
+
+def test_one_row_per_key_in_any_time_zone_and_one_bucket_count(spark):
+    path = f"{scratch_dir(spark, 'test_time_zone')}/bars"
+    midnight = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    bars = spark.createDataFrame(
+        [("A", midnight, midnight, 1.0)], "ticker string, bar_time timestamp, ingested_at timestamp, close double"
+    )
+    merge = lambda **more: merge_latest(spark, path, bars, ["ticker", "bar_time"], time_col="bar_time", **more)
+    merge()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert merge().count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    with pytest.raises(ValueError, match="16 buckets"):
+        merge(buckets=4)
+
+
+def test_first_batch_without_complete_bars(spark, landed, sectors):
+    root = scratch_dir(spark, "test_empty_first_batch")
+    for batch in (landed.where("close is null"), landed):
+        gold = gold_incremental_merge(spark, f"{root}/silver", f"{root}/gold", batch, sectors)
+    assert gold.count() == silver_from_landed(landed, sectors).count()
