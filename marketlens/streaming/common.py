@@ -1,15 +1,19 @@
-"""Shared pieces: the landed-feed source, the on-time rule and a run helper."""
+"""Shared pieces: the landed-feed source and its end, the on-time rule and a run helper."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketlens.schemas import LANDED_BARS, LANDED_COLUMNS
+from marketlens.schemas import LANDED_BARS, LANDED_COLUMNS, NUMBER_FIELDS
 
 # A bar is on time when it lands at most this long after its bar time.
 DEFAULT_LATENESS = "10 minutes"
+# Ticker of the bar that closes a feed; no result holds it.
+END_OF_FEED = "~END-OF-FEED"
 
 
 def read_feed(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -20,6 +24,33 @@ def read_feed(spark: SparkSession, landing_dir: str, files_per_batch: int | None
     return reader.parquet(landing_dir).select(*LANDED_COLUMNS)
 
 
+def is_closing() -> Column:
+    """Row predicate: the bar that ``close_feed`` landed."""
+    return F.col("ticker").eqNullSafe(F.lit(END_OF_FEED))
+
+
+def close_feed(spark: SparkSession, landing_dir: str, after: str = "1 day") -> None:
+    """End the feed in ``landing_dir``: its next run makes every open minute and key final.
+
+    Lands one bar of the ticker ``END_OF_FEED``, ``after`` past the last bar, in a
+    new folder.  It moves the watermark past all real bars; the streams drop it
+    from their results.  ``after`` must exceed the lateness allowance.  Real bars
+    that land later count as late unless they are newer than this one.
+    """
+    landed = spark.read.schema(LANDED_BARS).option("recursiveFileLookup", "true").parquet(landing_dir)
+    end = landed.agg(F.max("bar_time").alias("last")).where("last is not null").select(
+        (F.col("last") + F.expr(f"INTERVAL {after}")).alias("bar_time")
+    )
+    # The prices are usable ones: price filters run before the watermark sees a row.
+    closing = end.select(
+        "bar_time",
+        *[F.lit(1.0).alias(c) for c in NUMBER_FIELDS],
+        F.lit(END_OF_FEED).alias("ticker"),
+        F.col("bar_time").alias("ingested_at"),
+    )
+    closing.write.parquet(f"{landing_dir.rstrip('/')}/end-of-feed-{uuid.uuid4().hex}")
+
+
 def on_time(lateness: str = DEFAULT_LATENESS) -> Column:
     """Row predicate: landed no later than ``lateness`` after its bar time."""
     return F.col("ingested_at") <= F.col("bar_time") + F.expr(f"INTERVAL {lateness}")

@@ -10,7 +10,8 @@ is written once, when the watermark passes it; an on-time row is never
 behind the watermark, because the feed arrives in ``ingested_at`` order.
 State holds only the keys of the last allowance of event time, and both
 outputs are file sinks with commit logs, so restarts neither lose nor
-repeat rows.
+repeat rows.  The last keys of a feed are written once later bars land, or
+once ``marketlens.streaming.common.close_feed`` ends the feed.
 """
 
 from __future__ import annotations
@@ -19,16 +20,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.schemas import LANDED_BARS, LANDED_COLUMNS, NUMBER_FIELDS
-from marketlens.streaming.common import DEFAULT_LATENESS, on_time, read_feed, run_available
+from marketlens.streaming.common import DEFAULT_LATENESS, is_closing, on_time, read_feed, run_available
 
 
-def dedupe_stream(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Earliest on-time delivery per ``(ticker, bar_time)`` of a streaming feed."""
+def earliest_in_feed(feed: DataFrame) -> DataFrame:
+    """Earliest delivery per ``(ticker, bar_time)`` of a streaming feed that has a watermark.
+
+    Rows landed at the same instant resolve to the smallest values, as in the
+    batch operator.
+    """
     first = F.min(F.struct(F.col("ingested_at"), *[F.col(c) for c in NUMBER_FIELDS])).alias("_first")
     return (
-        feed.withWatermark("bar_time", lateness)
-        .where(on_time(lateness))
-        .groupBy("ticker", "bar_time")
+        feed.groupBy("ticker", "bar_time")
         .agg(first)
         .select(
             "bar_time",
@@ -39,6 +42,12 @@ def dedupe_stream(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFram
     )
 
 
+def dedupe_stream(feed: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Earliest on-time delivery per ``(ticker, bar_time)`` of a streaming feed."""
+    timely = feed.withWatermark("bar_time", lateness).where(on_time(lateness))
+    return earliest_in_feed(timely)
+
+
 def stream_dedupe_bars(
     spark: SparkSession,
     landing_dir: str,
@@ -69,7 +78,7 @@ def stream_dedupe_bars(
         .outputMode("append")
     )
     run_available(kept, result, spark, state_partitions)
-    return spark.read.schema(LANDED_BARS).parquet(result).select(*LANDED_COLUMNS)
+    return spark.read.schema(LANDED_BARS).parquet(result).where(~is_closing()).select(*LANDED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.schemas import LANDED_BARS, LANDED_COLUMNS
-from marketlens.streaming.common import read_feed, run_available
+from marketlens.streaming.common import is_closing, read_feed, run_available
 
 
 def stream_bronze_landing(
@@ -19,6 +19,7 @@ def stream_bronze_landing(
     """
     writer = (
         read_feed(spark, landing_dir, files_per_batch)
+        .where(~is_closing())
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import is_number
 from marketlens.plans.incremental import merge_latest
-from marketlens.streaming.common import read_feed, run_available
+from marketlens.streaming.common import is_closing, read_feed, run_available
 
 LATEST_COLUMNS = ("ticker", "bar_time", "open", "high", "low", "close", "volume", "ingested_at")
 _VALUES = ("open", "high", "low", "close", "volume", "ingested_at")
@@ -37,7 +37,7 @@ def latest_bar_stream(feed: DataFrame) -> DataFrame:
     order = F.struct(F.col("bar_time"), (-F.unix_micros("ingested_at")).alias("first_delivery"))
     packed = F.max(F.struct(order.alias("_order"), *[F.col(c) for c in ("bar_time", *_VALUES)]))
     return (
-        feed.where(usable_for_latest())
+        feed.where(usable_for_latest() & ~is_closing())
         .groupBy("ticker")
         .agg(packed.alias("_latest"))
         .select("ticker", "_latest.*")

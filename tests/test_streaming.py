@@ -11,7 +11,7 @@ from marketlens.operators.resample import resample_minutes
 from marketlens.schemas import GOLD_COLUMNS, LANDED_BARS, LANDED_COLUMNS, SECTOR_MAP
 from marketlens.sources.layers import scratch_dir
 from marketlens.streaming.alerts import frame_zscore, stream_anomaly_alerts
-from marketlens.streaming.common import on_time
+from marketlens.streaming.common import close_feed, on_time
 from marketlens.streaming.dedupe import read_quarantine, stream_dedupe_bars
 from marketlens.streaming.gold_upsert import stream_gold_upsert
 from marketlens.streaming.landing import stream_bronze_landing
@@ -138,6 +138,24 @@ def test_minute_bars_and_alerts_equal_batch(spark):
     assert_same_rows(got_alerts, expected, rel=1e-9)
 
 
+def test_minutes_take_the_earliest_delivery_and_none_is_missing_after_the_end(spark):
+    root = scratch_dir(spark, "t_stream_earliest")
+    bar = lambda second, price, lag: (
+        START + dt.timedelta(seconds=second), *[price] * 5, 1.0, "AAA.NS", START + dt.timedelta(seconds=second + lag)
+    )
+    # Made-up deliveries of one second with different prices, the later one first in the file.
+    rows = [bar(5, 9.0, 30), bar(5, 5.0, 1), *[bar(60 * m, 6.0 + m, 1) for m in range(1, 20)]]
+    spark.createDataFrame(rows, LANDED_BARS).coalesce(1).write.parquet(f"{root}/landing/p0")
+    args = (f"{root}/landing", f"{root}/minutes", f"{root}/q", f"{root}/ckpt")
+    before = stream_minute_bars(spark, *args).count()
+    close_feed(spark, f"{root}/landing")
+    bars = stream_minute_bars(spark, *args)
+    want = resample_minutes(spark.createDataFrame(rows, LANDED_BARS))
+    assert before < bars.count() == 20
+    assert_same_rows([tuple(r) for r in bars.collect()], [tuple(r) for r in want.collect()])
+    assert bars.orderBy("minute").first()["close"] == 5.0
+
+
 def test_latest_bar(spark):
     rows = feed_rows(1200, seed=4)
     root = scratch_dir(spark, "t_stream_latest")
