@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import is_number, utc_date
-from marketlens.operators.joins import join_dimension
 from marketlens.schemas import NUMBER_FIELDS, PRICE_FIELDS, SILVER_COLUMNS
 
 
@@ -131,8 +130,7 @@ def normalize_bars(bars: DataFrame) -> DataFrame:
 
 def attach_sector(bars: DataFrame, sectors: DataFrame) -> DataFrame:
     """Left join on the exact ticker; unmapped tickers keep a NULL sector."""
-    dim = sectors.select("ticker", "sector")
-    return join_dimension(bars, dim, "ticker", "left")
+    return bars.join(sectors.select("ticker", "sector"), "ticker", "left")
 
 
 def clean_bars(

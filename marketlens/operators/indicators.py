@@ -336,19 +336,17 @@ def rolling_beta(
     cov_samp(r, r_index) / var_samp(r_index), using rows where both returns
     are present, and NULL with fewer than two such rows or a flat index.
     The index series has one row per date, a calendar-bounded dimension,
-    broadcast after a size check.  The index itself is not scored.
+    which Spark broadcasts when it measures it as small.  The index itself is not scored.
     ``returns`` is read twice; pass a stored or checkpointed DataFrame when
     computing it is expensive.
     """
-    from marketlens.operators.joins import join_dimension
-
     index = returns.where(F.col("ticker") == F.lit(index_ticker)).select(
         F.col(order_by), F.col("daily_return").alias("index_return")
     )
     members = returns.where(F.col("ticker") != F.lit(index_ticker)).select(
         *partition_by, order_by, "daily_return"
     )
-    matched = join_dimension(members, index, order_by, "inner")
+    matched = members.join(index, order_by)
     both = F.col("daily_return").isNotNull() & F.col("index_return").isNotNull()
     r = F.when(both, F.col("daily_return"))
     ri = F.when(both, F.col("index_return"))

@@ -380,8 +380,6 @@ def gap_report(gold: DataFrame, calendar: DataFrame) -> DataFrame:
     computed with equi-joins only.  The calendar is bounded by the number of
     trading days, so numbering it in one window is safe.
     """
-    from marketlens.operators.joins import join_dimension
-
     numbered = calendar.select("date").distinct().withColumn(
         "_pos", F.row_number().over(Window.orderBy("date"))
     )
@@ -390,7 +388,7 @@ def gap_report(gold: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     first = numbered.select(F.col("date").alias("first_date"), F.col("_pos").alias("_p0"))
     last = numbered.select(F.col("date").alias("last_date"), F.col("_pos").alias("_p1"))
-    joined = join_dimension(join_dimension(spans, first, "first_date"), last, "last_date")
+    joined = spans.join(first, "first_date", "left").join(last, "last_date", "left")
     return joined.select(
         "ticker",
         "first_date",

@@ -1,9 +1,10 @@
 """Multi-part reports returned as one ``DataFrame`` of JSON rows.
 
 A dashboard refresh or the detailed report is many small queries over the
-same gold table.  Each part becomes rows of ``(section, payload)``
-with the part's row serialised as JSON, and the parts are unioned into one
-plan: one action computes them all, and Spark reuses the exchanges the parts
+same gold table.  Each part becomes rows of ``(section, position,
+payload)`` with the part's row serialised as JSON, NULL fields included.
+``position`` rises in the part's own order, so a stored report keeps its
+rankings.  The parts are unioned into one plan: one action computes them all, and Spark reuses the exchanges the parts
 share instead of re-reading gold once per part.
 """
 
@@ -16,8 +17,9 @@ from marketlens.operators import reports, screens
 
 
 def _section(name: str, df: DataFrame) -> DataFrame:
-    payload = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-    return df.select(F.lit(name).alias("section"), payload.alias("payload"))
+    payload = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    position = F.monotonically_increasing_id()
+    return df.select(F.lit(name).alias("section"), position.alias("position"), payload.alias("payload"))
 
 
 def dashboard_page(

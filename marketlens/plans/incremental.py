@@ -20,6 +20,9 @@ only from its earliest new date, with the few preceding silver rows its
 frames need as context, and only the partitions from that year on are
 rewritten.
 
+A full refresh stores its layers the same way (``store_table``), so merges keep
+them up to date.  A ticker whose sector changed gets the new one in all its bars.
+
 Merging is idempotent: the kept row per key is the maximum of
 ``(ingested_at, values...)``, so applying a batch twice, or splitting the
 same landings into different batches, yields the same table.  The number of
@@ -38,7 +41,6 @@ from pyspark.sql.types import DateType
 from marketlens.functions.columns import utc_date
 from marketlens.operators.cleaning import attach_sector, clean_bars, latest_delivery
 from marketlens.operators.indicators import DEFAULT_PERIODS, Periods, gold_from_silver
-from marketlens.operators.joins import fits_broadcast, join_dimension
 from marketlens.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 
 BUCKET = "_bucket"
@@ -144,6 +146,37 @@ def replace_partitions(
     return spark.read.schema(content.schema).parquet(path)
 
 
+def store_table(
+    spark: SparkSession, path: str, content: DataFrame, time_col: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Replace the whole table at ``path`` with ``content``, laid out for later merges."""
+    _finish_stopped_merges(spark, path)  # else the next merge would bring back what it had staged
+    parts = _parts(time_col)
+    marked = with_partitions(content, buckets, time_col).withColumn(
+        "ticker", F.col("ticker").alias("ticker", metadata={"buckets": buckets})
+    )
+    writer = marked.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*parts).parquet(path)
+    return spark.read.schema(content.schema).parquet(path).select(*content.columns)
+
+
+def refresh_sectors(spark: SparkSession, path: str, sectors: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Give all stored bars their ticker's current sector.
+
+    Finding the changed tickers reads two columns; only their buckets are rewritten.
+    """
+    stored = read_table(spark, path)
+    if stored is None:
+        return
+    _check_buckets(stored, buckets)
+    known = stored.select("ticker", BUCKET, F.col("sector").alias("_stored")).distinct()
+    changed = attach_sector(known, sectors).where(~F.col("sector").eqNullSafe(F.col("_stored")))
+    hit = [int(b) for b in _touched(changed, [BUCKET])]
+    if hit:
+        content = attach_sector(stored.where(F.col(BUCKET).isin(hit)).drop("sector"), sectors)
+        replace_partitions(spark, path, content.select(*stored.columns), _parts("date"), buckets)
+
+
 def merge_latest(
     spark: SparkSession,
     path: str,
@@ -189,6 +222,7 @@ def silver_upsert(
     replaces a bar and an earlier one never does; incomplete rows never reach
     the merge.  Returns silver's nine columns.
     """
+    refresh_sectors(spark, silver_path, sectors, buckets)
     clean = clean_bars(landed_batch, keep_ingested_at=True)
     incoming = attach_sector(clean, sectors).select(*SILVER_COLUMNS, "ingested_at")
     merged = merge_latest(spark, silver_path, incoming, ["ticker", "date"], buckets=buckets, time_col="date")
@@ -217,6 +251,7 @@ def gold_incremental_merge(
     silver = read_table(spark, silver_path)
     if silver is None:  # no complete bar has landed yet
         return gold_from_silver(merged, periods).select(*GOLD_COLUMNS)
+    refresh_sectors(spark, gold_path, sectors, buckets)
     stored = read_table(spark, gold_path)
     parts = _parts("date")
     if stored is None:
@@ -234,14 +269,7 @@ def gold_incremental_merge(
     if not buckets_hit:
         return stored.select(*GOLD_COLUMNS)
     since = changes.select("ticker", "_since")
-    small = fits_broadcast(since)
-    affected = join_dimension(
-        silver.where(F.col(BUCKET).isin(buckets_hit)).select(*SILVER_COLUMNS),
-        since,
-        "ticker",
-        "inner",
-        small=small,
-    )
+    affected = silver.where(F.col(BUCKET).isin(buckets_hit)).select(*SILVER_COLUMNS).join(since, "ticker")
     tail = affected.where(F.col("date") >= F.col("_since"))
     touched = _touched(with_partitions(tail, buckets, "date"), parts)
     before = Window.partitionBy("ticker").orderBy(F.col("date").desc())
@@ -253,16 +281,12 @@ def gold_incremental_merge(
     )
     recomputed = gold_from_silver(tail.unionByName(context).drop("_since"), periods)
     fresh = (
-        join_dimension(with_partitions(recomputed, buckets, "date"), since, "ticker", "inner", small=small)
+        with_partitions(recomputed, buckets, "date")
+        .join(since, "ticker")
         .where(F.col("date") >= F.col("_since"))
         .select(*GOLD_COLUMNS, *parts)
     )
-    kept = join_dimension(
-        stored.where(_only(touched, parts)).select(*GOLD_COLUMNS, *parts),
-        since,
-        "ticker",
-        "left",
-        small=small,
-    ).where(F.col("_since").isNull() | (F.col("date") < F.col("_since")))
+    reached = stored.where(_only(touched, parts)).select(*GOLD_COLUMNS, *parts)
+    kept = reached.join(since, "ticker", "left").where(F.col("_since").isNull() | (F.col("date") < F.col("_since")))
     content = kept.select(*GOLD_COLUMNS, *parts).unionByName(fresh)
     return replace_partitions(spark, gold_path, content, parts, buckets).select(*GOLD_COLUMNS)

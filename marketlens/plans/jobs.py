@@ -9,10 +9,12 @@ folder in the session's checkpoint directory and return what they stored.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import approx, correlation, reports, resample, screens
+from marketlens.operators import approx, correlation, reports, resample, screens, signals
 from marketlens.operators.cleaning import attach_sector, silver_drop_counts as _drop_counts
 from marketlens.operators.cleaning import silver_from_landed
 from marketlens.operators.indicators import (
@@ -34,6 +36,11 @@ CUSTOM_PERIODS = Periods(sma=50, rsi=9, volatility=10, zscore=10)
 # Default parameters of the universe and sector jobs.
 DEFAULT_UNIVERSE = "LARGE100"
 DEFAULT_SECTOR = "Banking"
+# Tickers of the watchlist job.
+WATCHLIST = (
+    "HITUBABI.BO", "LEZIBEBI.NS", "PACABOBI.NS", "SUDOBUBI.NS",
+    "ZOGECABI.NS", "DIJACEBI.NS", "HEKOCIBI.NS", "LAMECOBI.NS",
+)
 
 
 def _path(data_dir: str, table: str) -> str:
@@ -108,6 +115,22 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def full_refresh_null_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full refresh with the cleaning that drops only NULL and keeps NaN; returns stored gold."""
+    root = scratch_dir(spark, "full_refresh_null_only")
+    return layers.full_refresh(
+        spark, _path(data_dir, "bars_daily"), _path(data_dir, "sector_map"), root, keep_nan=True
+    )
+
+
+def watchlist_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three layers for a watchlist's bars from 2020 up to 2025 alone; returns stored gold."""
+    return layers.full_refresh(
+        spark, _path(data_dir, "bars_daily"), _path(data_dir, "sector_map"), scratch_dir(spark, "watchlist_refresh"),
+        "2020-01-01", "2025-01-01", tickers=WATCHLIST,
+    )
+
+
 def bronze_from_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshape the wide multi-ticker download into long bronze bars and store them."""
     out = scratch_dir(spark, "bronze_from_wide")
@@ -152,10 +175,12 @@ def detailed_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def main_entry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The command entry with the environment's flags (a full refresh when none is set)."""
-    from marketlens.plans.cli import run
+    """A full refresh, then the report over it that the environment's flags choose, if any."""
+    from marketlens.plans.cli import chosen_report, run
 
-    return run(spark, data_dir, scratch_dir(spark, "main_entry"))
+    root = scratch_dir(spark, "main_entry")
+    refreshed = run(spark, data_dir, root, env={})
+    return run(spark, data_dir, root) if chosen_report(os.environ) else refreshed
 
 
 # ---- selection and reshaping -----------------------------------------------
@@ -320,8 +345,20 @@ def adhoc_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dashboard refresh as JSON rows per section."""
-    # Ten sections read gold; compute it once.
-    return bundles.dashboard_page(gold(spark, data_dir).checkpoint())
+    # Ten sections read gold: store it once, so that each reads only its own columns.
+    out = f"{scratch_dir(spark, 'dashboard_page')}/gold"
+    write_layer(gold(spark, data_dir), out)
+    return bundles.dashboard_page(spark.read.parquet(out))
+
+
+def signal_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How prices moved 1, 5 and 20 bars after each kind of signal, against all bars."""
+    return signals.signal_event_study(gold(spark, data_dir))
+
+
+def rsi_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade of buying oversold and selling overbought tickers, with its return."""
+    return signals.rsi_trades(gold(spark, data_dir))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:

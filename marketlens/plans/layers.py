@@ -12,6 +12,7 @@ of every row.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.cleaning import silver_from_landed
 from marketlens.operators.indicators import DEFAULT_PERIODS, Periods, gold_from_silver
-from marketlens.schemas import LANDED_BARS, LANDED_COLUMNS, SILVER
+from marketlens.plans.incremental import DEFAULT_BUCKETS, store_table
+from marketlens.schemas import LANDED_BARS, LANDED_COLUMNS, SILVER_COLUMNS
 from marketlens.sources.landed import (
     HISTORY_END,
     HISTORY_START,
     in_window,
     read_landed_bars,
+    of_tickers,
     read_sector_map,
 )
 from marketlens.sources.layers import write_layer
@@ -60,9 +63,12 @@ def land_bronze(
     bronze_path: str,
     start: dt.datetime | str = HISTORY_START,
     end: dt.datetime | str = HISTORY_END,
+    tickers: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Landed long bars inside ``[start, end)`` stored as bronze, uncleaned."""
+    """Landed long bars inside ``[start, end)``, of ``tickers`` if given, stored as bronze, uncleaned."""
     landed = in_window(read_landed_bars(spark, landed_path), start, end)
+    if tickers is not None:
+        landed = of_tickers(landed, tickers)
     write_layer(landed, bronze_path)
     return spark.read.schema(LANDED_BARS).parquet(bronze_path).select(*LANDED_COLUMNS)
 
@@ -79,14 +85,15 @@ def build_silver(
     sectors: DataFrame,
     silver_path: str,
     keep_nan: bool = False,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Clean bronze bars into silver and store them."""
+    """Clean bronze bars into silver and store them, ready for merges."""
     if "ingested_at" not in bronze.columns:
         # A wide download carries no landing time; its (ticker, date) pairs are
         # already unique, so no delivery has to be chosen.
         bronze = bronze.withColumn("ingested_at", F.lit(None).cast("timestamp"))
-    write_layer(silver_from_landed(bronze, sectors, keep_nan=keep_nan), silver_path)
-    return spark.read.schema(SILVER).parquet(silver_path)
+    silver = silver_from_landed(bronze, sectors, keep_nan=keep_nan, keep_ingested_at=True)
+    return store_table(spark, silver_path, silver, "date", buckets).select(*SILVER_COLUMNS)
 
 
 def build_gold(
@@ -94,10 +101,15 @@ def build_gold(
     silver: DataFrame,
     gold_path: str,
     periods: Periods = DEFAULT_PERIODS,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Indicators over silver, stored as gold."""
-    write_layer(gold_from_silver(silver, periods), gold_path)
-    return spark.read.parquet(gold_path)
+    """Indicators over silver, stored as gold, ready for merges."""
+    return store_table(spark, gold_path, gold_from_silver(silver, periods), "date", buckets)
+
+
+def _refresh(spark: SparkSession, bronze: DataFrame, sectors_path: str, paths: LayerPaths, keep_nan: bool) -> DataFrame:
+    silver = build_silver(spark, bronze, read_sector_map(spark, sectors_path), paths.silver, keep_nan)
+    return build_gold(spark, silver, paths.gold)
 
 
 def full_refresh(
@@ -107,12 +119,17 @@ def full_refresh(
     root: str,
     start: dt.datetime | str = HISTORY_START,
     end: dt.datetime | str = HISTORY_END,
+    keep_nan: bool = False,
+    tickers: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Bronze, silver and gold in turn, each stored under ``root``; returns gold."""
+    """Bronze, silver and gold in turn, each stored under ``root``; returns gold.
+
+    ``keep_nan`` drops only bars with NULL.  ``tickers`` narrows all layers to
+    the bars of these exact tickers.
+    """
     paths = LayerPaths(root)
-    bronze = land_bronze(spark, landed_path, paths.bronze, start, end)
-    silver = build_silver(spark, bronze, read_sector_map(spark, sectors_path), paths.silver)
-    return build_gold(spark, silver, paths.gold)
+    bronze = land_bronze(spark, landed_path, paths.bronze, start, end, tickers)
+    return _refresh(spark, bronze, sectors_path, paths, keep_nan)
 
 
 def gold_from_wide(
@@ -120,6 +137,4 @@ def gold_from_wide(
 ) -> DataFrame:
     """Wide download -> bronze -> silver -> gold, each stored under ``root``."""
     paths = LayerPaths(root)
-    bronze = land_bronze_from_wide(spark, wide_path, paths.bronze)
-    silver = build_silver(spark, bronze, read_sector_map(spark, sectors_path), paths.silver)
-    return build_gold(spark, silver, paths.gold)
+    return _refresh(spark, land_bronze_from_wide(spark, wide_path, paths.bronze), sectors_path, paths, keep_nan=False)

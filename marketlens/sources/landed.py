@@ -7,6 +7,7 @@ the silver layer's job.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,6 +71,11 @@ def sector_dimension(spark: SparkSession, mapping) -> DataFrame:
     return spark.createDataFrame(pairs, SECTOR_MAP)
 
 
+def of_tickers(bars: DataFrame, tickers: Iterable[str]) -> DataFrame:
+    """Bars whose ticker exactly equals one of a caller's own list; the filter reaches the scan."""
+    return bars.where(F.col("ticker").isin(sorted(set(tickers))))
+
+
 def universe_members(universes: DataFrame, universe: str) -> DataFrame:
     """Distinct member tickers of one named universe (exact match)."""
     return (

@@ -64,7 +64,7 @@ def test_command_entry_flags(spark, sf001):
     totals = run(spark, sf001, root, env={"MARKETLENS_CLOSE_TOTALS": "1", "MARKETLENS_DETAILED_REPORT": "1"})
     assert totals.columns == ["ticker", "sum_close", "sector"]
     report = run(spark, sf001, root, env={"MARKETLENS_DETAILED_REPORT": "yes"})
-    assert report.columns == ["section", "payload"]
+    assert report.columns == ["section", "position", "payload"]
 
 
 def test_wide_to_long_keeps_nan_rows(spark):
@@ -143,3 +143,31 @@ def test_reports_need_stored_layers(spark):
     root = scratch_dir(spark, "t_cli_empty")
     with pytest.raises(FileNotFoundError):
         run(spark, "unused", root, env={"MARKETLENS_DETAILED_REPORT": "1"})
+
+
+def test_stored_page_keeps_null_fields_and_rankings(spark, gold):
+    path = f"{scratch_dir(spark, 't_page')}/page"
+    bundles.dashboard_page(gold).write.parquet(path)
+    page = spark.read.parquet(path)
+    ranked = lambda name: [
+        json.loads(r["payload"]) for r in page.where(F.col("section") == name).orderBy("position").collect()
+    ]
+    assert [r["ticker"] for r in ranked("top_volatile")] == [r["ticker"] for r in reports.top_volatile(gold).collect()]
+    assert [r["ticker"] for r in ranked("tickers")] == [r["ticker"] for r in reports.distinct_tickers(gold).collect()]
+    performance = ranked("sector_performance")
+    assert [r["sector"] for r in performance] == [r["sector"] for r in reports.sector_performance(gold).collect()]
+    assert None in [r["sector"] for r in performance]
+
+
+def test_refresh_of_a_watchlist_and_its_dashboard(spark, sf001):
+    from marketlens.plans.cli import stored_dashboard
+    from marketlens.plans.layers import full_refresh
+
+    listed = [r[0] for r in jobs.gold(spark, sf001).select("ticker").distinct().orderBy("ticker").limit(3).collect()]
+    tables = (f"{sf001}/bars_daily.parquet", f"{sf001}/sector_map.parquet")
+    root = scratch_dir(spark, "t_watchlist")
+    gold = full_refresh(spark, *tables, root, tickers=[*listed, listed[0], "NOBODY"])
+    assert gold.exceptAll(jobs.gold(spark, sf001)).isEmpty()
+    assert {r[0] for r in gold.select("ticker").distinct().collect()} == set(listed)
+    page = sections(stored_dashboard(spark, root, ticker=listed[1], top_n=1))
+    assert [r["ticker"] for r in page["top_volatile"]] == [listed[1]] and len(page["tickers"]) == 3

@@ -176,3 +176,21 @@ def test_first_batch_without_complete_bars(spark, landed, sectors):
     for batch in (landed.where("close is null"), landed):
         gold = gold_incremental_merge(spark, f"{root}/silver", f"{root}/gold", batch, sectors)
     assert gold.count() == silver_from_landed(landed, sectors).count()
+
+
+def test_merges_update_refreshed_layers_and_changed_sectors(spark, landed, sectors):
+    from marketlens.plans.layers import LayerPaths, full_refresh
+
+    root = scratch_dir(spark, "test_refresh_then_merge")
+    paths = LayerPaths(root)
+    first, later = cut(landed, 60)
+    first.write.parquet(f"{root}/landed")
+    sectors.write.parquet(f"{root}/sectors")
+    full_refresh(spark, f"{root}/landed", f"{root}/sectors", root)
+    moved = spark.createDataFrame([("AAA.NS", "Energy"), ("BBB.NS", "IT")], SECTOR_MAP)
+    # Only BBB.NS has new bars; the bars of the other tickers get their new sector all the same.
+    merged = gold_incremental_merge(spark, paths.silver, paths.gold, later.where("ticker = 'BBB.NS'"), moved)
+    known = first.unionByName(later.where("ticker = 'BBB.NS'"))
+    silver = silver_from_landed(known, moved)
+    assert_same_rows(rows(merged, GOLD_COLUMNS), rows(gold_from_silver(silver), GOLD_COLUMNS))
+    assert_same_rows(rows(spark.read.parquet(paths.silver), SILVER_COLUMNS), rows(silver, SILVER_COLUMNS))
