@@ -41,14 +41,6 @@ def write_layer(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def read_layer(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """A stored layer, optionally under an explicit schema."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def scan_report_columns(spark: SparkSession, gold_path: str) -> DataFrame:
     """The stored gold layer narrowed to the eight report columns.
 
