@@ -5,7 +5,9 @@ it by chance; the next filter holds those.  Listed keys that pass the second by
 chance go into a third, and so on, until a level lets nothing through wrongly.
 A key is listed exactly when the first level that rejects it has an even number.
 Because every key of the corpus took part, the answer is exact for all of them,
-and a lookup needs no join: the filters are constants in the query.
+and a lookup needs no join: the filters are constants in the query.  Each level is
+made just exact enough for the keys that it must keep out, so the cascade grows
+with the list, and only with the logarithm of the corpus.
 """
 
 from __future__ import annotations
@@ -17,9 +19,6 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.stored import stored
 
-#: Bits per key and hashes per key of each level.
-BITS_PER_KEY = 12
-HASHES = 4
 #: Largest filter that is made a constant, in bits (8 MB).
 MAX_BITS = 1 << 26
 
@@ -36,29 +35,34 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _places(key: Column, level: int, bits: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(key, F.lit(level * HASHES + i)), F.lit(bits)) for i in range(HASHES)]
+def _places(key: Column, level: int, bits: int, hashes: int) -> list[Column]:
+    return [F.pmod(F.xxhash64(key, F.lit(level), F.lit(i)), F.lit(bits)) for i in range(hashes)]
 
 
-def _bloom_filter(keys: DataFrame, level: int) -> tuple[int, list[int]]:
-    """Size in bits and the 64-bit words of a filter that holds ``keys.key``."""
-    bits = 64 * max(1, math.ceil(keys.count() * BITS_PER_KEY / 64))
+def _bloom_filter(keys: DataFrame, others: DataFrame, level: int) -> tuple[int, int, list[int]]:
+    """Size in bits, hashes per key and the 64-bit words of a filter that holds ``keys.key``.
+
+    About half as many of the ``others`` pass by chance as there are keys.
+    """
+    held, kept_out = keys.count(), others.count()
+    hashes = 1 + max(1, math.ceil(math.log2(max(kept_out, 1) / held)))
+    bits = 64 * math.ceil(held * hashes / math.log(2) / 64)
     if bits > MAX_BITS:
         raise ValueError(f"a filter of {bits} bits exceeds {MAX_BITS}; split the list by host hash")
-    places = keys.select(F.explode(F.array(*_places(F.col("key"), level, bits))).alias("place"))
+    places = keys.select(F.explode(F.array(*_places(F.col("key"), level, bits, hashes))).alias("place"))
     words = places.groupBy(F.floor(F.col("place") / 64).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(place % 64 as int))")).alias("bits")
     )
     filled = [0] * (bits // 64)
     for row in words.collect():
         filled[row["word"]] = row["bits"]
-    return bits, filled
+    return bits, hashes, filled
 
 
-def _passes(key: Column, level: int, bits: int, words: list[int]) -> Column:
+def _passes(key: Column, level: int, bits: int, hashes: int, words: list[int]) -> Column:
     table = F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>")
     found = [F.expr("true")]
-    for place in _places(key, level, bits):
+    for place in _places(key, level, bits, hashes):
         word = F.get(table, F.floor(place / 64).cast("int"))
         found.append(F.getbit(word, (place % 64).cast("int")) == 1)
     out = found[0]
@@ -75,11 +79,11 @@ class FilterCascade:
         listed = stored(listed.select("key").dropna().distinct(), "listed-keys")
         universe = universe.select("key").dropna().distinct()
         others = stored(universe.join(listed, "key", "left_anti"), "other-keys")
-        self.levels: list[tuple[int, list[int]]] = []
+        self.levels: list[tuple[int, int, list[int]]] = []
         inside, outside = listed, others
         while not inside.isEmpty():
             level = len(self.levels)
-            self.levels.append(_bloom_filter(inside, level))
+            self.levels.append(_bloom_filter(inside, outside, level))
             wrong = outside.filter(_passes(F.col("key"), level, *self.levels[level]))
             inside, outside = stored(wrong, f"cascade-{level}"), inside
 
