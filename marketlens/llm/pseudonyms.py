@@ -1,7 +1,7 @@
 """Pseudonyms for personal data that keep each value's format.
 
-Card numbers that pass their check digit, phone numbers, IPv4 addresses and
-dates are permuted within their format by a keyed Feistel network, so equal
+Card numbers that pass their check digit, international and national phone
+numbers, IPv4 addresses and dates in numbers or with English months are permuted within their format by a keyed Feistel network, so equal
 values stay equal in all documents, different ones stay different, and a card
 number still passes its check.  The names in e-mail addresses become keyed
 hashes.  Everything is built from SQL functions.
@@ -14,14 +14,27 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_YEAR, _MONTH, _DAY = "(?:19|20)[0-9]{2}", "(?:1[0-2]|0?[1-9])", "(?:3[01]|[12][0-9]|0?[1-9])"
+_MONTH_NAME = (
+    "(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?|Sep(?:tember)?|Oct(?:ober)?|Nov(?:ember)?|Dec(?:ember)?)"
+)
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "phone": r"\+[0-9]{1,3} ?(?:\([0-9]{2,4}\) ?)?[0-9]{2,4}(?:[ -]?[0-9]{2,4}){1,3}(?![0-9])",
     "ip": rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])",
-    "date": r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])",
-    "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
+    "date": rf"(?<![0-9-]){_YEAR}(?<x>[./-])(?:0[1-9]|1[0-2])\k<x>(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
+    rf"|(?<![0-9./-])(?:{_DAY}(?<y>[./-]){_MONTH}\k<y>|{_MONTH}(?<z>[/-]){_DAY}\k<z>){_YEAR}(?![0-9-])"
+    rf"|(?<![0-9A-Za-z])(?:{_DAY} {_MONTH_NAME}|{_MONTH_NAME} {_DAY}),? {_YEAR}(?![0-9])",
+    "national": r"(?<![0-9])(?<![0-9]-)(?:1[ .-])?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])"
+    r"|(?<![0-9.,])(?<![0-9]-)\(?0[1-9](?:[ /)-]{0,2}[0-9]){7,10}(?![0-9]|[ -][0-9])",
+    "digits": r"(?<![0-9])[0-9][0-9 -]{11,}[0-9]",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+#: Numbers of card length that start and end where a group of digits does, by their length.
+_CARDS = [rf"(?<![0-9])(?=([0-9](?:[ -]?[0-9]){{{n - 1}}})(?![0-9]))" for n in range(13, 20)]
+_ISSUED = "^(?:4(?:[0-9]{12}|[0-9]{15}|[0-9]{18})|(?:5[1-5]|2[2-7]|6[0-9])[0-9]{14}|3[47][0-9]{13}|3[068][0-9]{12})$"
+#: Stands before every pseudonym inside a row of digits, until they are counted.
+_MARK = "*"
 #: Dates from 1900-01-01 on that are permuted among themselves: 270 x 270 days.
 _DAYS = 270
 
@@ -72,37 +85,94 @@ def _refill(value: Column, digits: Column) -> Column:
     )
 
 
-def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one candidate; a candidate that is not valid stays as it is."""
-    digits = F.regexp_replace(value, "[^0-9]", "")
-    is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
+def _digits_of(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
 
+
+def _card(value: Column, key: str) -> Column:
+    digits = _digits_of(value)
     payload = _permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
     check = F.pmod(F.lit(10) - F.pmod(luhn_sum(F.concat(payload, F.lit("0"))), F.lit(10)), F.lit(10))
-    card = _refill(value, F.concat(payload, check.cast("string")))
+    return _refill(value, F.concat(payload, check.cast("string")))
+
+
+def _phone(value: Column, key: str) -> Column:
+    """Country code and leading zero stay."""
+    prefix = F.regexp_extract(value, r"^(\+[0-9]{1,3}(?=[ (])|\(?0(?=[1-9])|1(?=[ .-]))", 1)
+    number = F.substr(value, F.length(prefix) + 1, F.length(value))
+    return F.concat(prefix, _refill(number, _permute_digits(_digits_of(number), key, "phone")))
+
+
+def _date(value: Column, key: str) -> Column:
+    """Equal dates stay equal in all formats; NULL for a day that does not exist.
+
+    Numbers with ``/`` or ``-`` read month first where they can.  The others stay
+    among the days that only read day first, so no two dates become one.
+    """
+    sign = F.regexp_extract(value, "[./-]", 0)
+    short = value.rlike("(?<![0-9])[0-9](?![0-9])")
+    day, month = F.when(short, "d").otherwise("dd"), F.when(short, "M").otherwise("MM")
+    name, comma = F.when(value.rlike("[a-z]{3}"), "MMMM").otherwise("MMM"), F.when(value.contains(","), ",").otherwise("")
+    day_first = value.rlike("^(?:1[3-9]|[23][0-9])[/-]")
+    form = (
+        F.when(value.rlike("^[0-9]{4}"), F.concat(F.lit("yyyy"), sign, F.lit("MM"), sign, F.lit("dd")))
+        .when(value.rlike("^[0-9]+ "), F.concat(F.lit("d "), name, comma, F.lit(" yyyy")))
+        .when(value.rlike("^[A-Z]"), F.concat(name, F.lit(" d"), comma, F.lit(" yyyy")))
+        .when(day_first | (sign == "."), F.concat(day, sign, month, sign, F.lit("yyyy")))
+        .otherwise(F.concat(month, sign, day, sign, F.lit("yyyy")))
+    )
+    first, size = F.lit("1900-01-01").cast("date"), F.lit(_DAYS).cast("long")
+    number = F.date_diff(F.call_function("try_to_date", value, form), first).cast("long")
+    clashes = lambda n: day_first & (F.dayofmonth(F.date_add(first, n.cast("int"))) <= 12)
+    step = lambda n, i: F.when((i == 0) | clashes(n), permute(n, size, size, key, "date")).otherwise(n)
+    moved = F.aggregate(F.sequence(F.lit(0), F.lit(60)), number, step)
+    return F.when(number.between(0, _DAYS**2 - 1), F.call_function("date_format", F.date_add(first, moved.cast("int")), form))
+
 
-    country = F.regexp_extract(value, r"^(\+[0-9]{1,3}(?=[ (]))", 1)
-    number = F.substr(value, F.length(country) + 1, F.length(value))
-    phone = F.concat(country, _refill(number, _permute_digits(F.regexp_replace(number, "[^0-9]", ""), key, "phone")))
+def _inside_digits(run: Column, key: str) -> Column:
+    """A row of digit groups with its cards, dates and phone numbers replaced, each after a ``_MARK``.
+
+    Where valid card numbers overlap, those of a known issuer go first.  Digits of
+    pseudonyms are letters until the end, so none is replaced twice.
+    """
+
+    def swap(text: Column, old: Column, new: Column) -> Column:
+        pattern = F.concat(F.lit("(?<![0-9])"), old, F.lit("(?![0-9])"))
+        return F.regexp_replace(text, pattern, F.concat(F.lit(_MARK), F.translate(new, "0123456789", "abcdefghij")))
+
+    numbers = F.flatten(F.array(*(F.regexp_extract_all(run, F.lit(card), F.lit(1)) for card in _CARDS)))
+    valid = F.filter(numbers, lambda c: luhn_sum(_digits_of(c)) % 10 == 0)
+    rank = lambda c: F.struct(~_digits_of(c).rlike(_ISSUED), F.length(_digits_of(c)) != 16, c.alias("card"))
+    cards = F.array_sort(F.array_distinct(F.transform(valid, rank)))
+    text = F.aggregate(cards, run, lambda text, c: swap(text, c["card"], _card(c["card"], key)))
+
+    def others(text: Column, kind: str, new) -> Column:
+        found = F.array_distinct(F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)))
+        return F.aggregate(found, text, lambda text, old: F.coalesce(swap(text, old, new(old, key)), text))
+
+    for kind, new in (("date", _date), ("national", _phone)):
+        text = F.get(F.transform(F.array(text), lambda text: others(text, kind, new)), F.lit(0))
+    return F.translate(text, "abcdefghij", "0123456789")
+
+
+def pseudonym(value: Column, key: str) -> Column:
+    """The pseudonym of one candidate; a candidate that is not valid stays as it is."""
+    is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
 
     octets = F.transform(F.split(value, r"\."), lambda o: o.cast("long"))
     address = F.aggregate(octets, F.lit(0).cast("long"), lambda s, o: s * 256 + o)
     moved = permute(address, F.lit(65536).cast("long"), F.lit(65536).cast("long"), key, "ip")
     ip = F.array_join(F.transform(F.array(*map(F.lit, (24, 16, 8, 0))), lambda n: F.pmod(F.floor(moved / F.pow(F.lit(2), n)), F.lit(256)).cast("string")), ".")
 
-    day = F.date_diff(F.try_to_date(value, "yyyy-MM-dd"), F.lit("1900-01-01").cast("date")).cast("long")
-    size = F.lit(_DAYS).cast("long")
-    date = F.date_add(F.lit("1900-01-01").cast("date"), permute(day, size, size, key, "date").cast("int")).cast("string")
-
     address_parts = F.split(value, "@")
     name = F.sha2(F.concat_ws(":", F.lit(key), F.lit("email"), F.lower(value)).cast("binary"), 256)
     email = F.concat(F.lit("user-"), F.substring(name, 1, 12), F.lit("@"), F.get(address_parts, F.lit(1)))
     return (
         F.when(is_a("email"), email)
-        .when(is_a("phone"), phone)
+        .when(is_a("phone") | is_a("national"), _phone(value, key))
         .when(is_a("ip"), ip)
-        .when(is_a("date") & day.between(0, _DAYS**2 - 1), date)
-        .when(is_a("card") & (luhn_sum(digits) % 10 == 0), card)
+        .when(is_a("date"), F.coalesce(_date(value, key), value))
+        .when(is_a("digits"), _inside_digits(value, key))
         .otherwise(value)
     )
 
@@ -117,8 +187,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = docs.select("doc_id", "text", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("values"))
     changed = found.withColumn("pseudonyms", F.transform("values", lambda value: pseudonym(value, key)))
     gaps = F.split("text", ANY, -1)
-    joined = F.array_join(F.zip_with(gaps, "pseudonyms", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
-    n_replaced = F.size(F.filter(F.zip_with("values", "pseudonyms", lambda a, b: a != b), lambda x: x))
+    joined = F.array_join(F.zip_with(gaps, "pseudonyms", lambda gap, new: F.concat(gap, F.coalesce(F.replace(new, F.lit(_MARK), F.lit("")), F.lit("")))), "")
+    marks = lambda new: F.length(F.regexp_replace(new, "[^*]", ""))
+    counts = F.zip_with("values", "pseudonyms", lambda old, new: F.greatest(marks(new), (old != new).cast("int")))
+    n_replaced = F.aggregate(counts, F.lit(0), lambda total, n: total + n)
     return changed.select(
         "doc_id",
         F.when(F.size("values") > 0, joined).otherwise(F.col("text")).alias("text"),
