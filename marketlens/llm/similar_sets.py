@@ -4,7 +4,9 @@ Every text is the set of its five-word shingles.  A run splits the sets on a
 sampled shingle that they share, and splits every group that is still large on
 a further one, recursively.  Small groups are compared by brute force.  Two sets
 of similarity s stay together through a split with probability s; enough runs
-bring the chance that a pair is never compared below the wanted loss.
+bring the chance that a pair is never compared below the wanted loss.  Sets whose
+groups need more than two splits get further runs on fresh samples, as many as the
+deepest split asks for.
 
 Texts with equal sets are one class from the start.  Groups found by the runs
 are then joined exactly: every pair in a group is compared on its full sets, in
@@ -30,6 +32,8 @@ SHINGLE = 5
 SAMPLES = 64
 #: Sets in a group that is compared by brute force.
 SMALL_GROUP = 500
+#: Splits that the first runs allow for.
+SPLITS = 2
 #: Sets on each side of a tile of exact comparisons.
 TILE = 500
 _HASH_BITS = 40
@@ -123,40 +127,98 @@ def _compare_samples(least: float):
     return run
 
 
-def runs_for(recall: float, similarity: float, splits: int = 2) -> int:
-    """Runs after which a pair of this similarity has met with probability ``recall``."""
-    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**splits))
+def runs_for(recall: float, similarity: float) -> int:
+    """Runs after which a pair of this similarity has met with probability ``recall``, if two splits do."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity**SPLITS))
 
 
-def candidate_links(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """Links ``a, b`` that connect all sets (``id, n, samples``) that the runs find alike."""
+def further_runs(recall: float, similarity: float, splits: int) -> int:
+    """Runs to add for sets that stay in large groups after two splits, when the deepest group took ``splits``.
+
+    A pair is lost if no first run kept it together for two splits, or if one did and
+    no run at all kept it together to the end.
+    """
     runs = runs_for(recall, similarity)
+    apart, parted = (1 - similarity**SPLITS) ** runs, 1 - similarity**splits
+    allowed = max(1 - recall - apart, (1 - recall) / 100)
+    return max(0, math.ceil(math.log(allowed / max(parted**runs - apart, allowed)) / math.log(parted)))
+
+
+def _sample_again(first: int, last: int):
+    """``SAMPLES`` fresh samples of every text for each number from ``first`` to ``last - 1``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_chunks(batch.column("text")):
+                words = find_words(texts)
+                keys = shingle_keys(words.hashes, words.bounds)
+                rows, shingles = keys >> _U(_HASH_BITS), keys & _U((1 << _HASH_BITS) - 1)
+                ids = batch.column("id").slice(texts.first_row, texts.rows)
+                for number in range(first, last):
+                    moved = mix(shingles + _U((number + 1) << 52)) >> _U(64 - _HASH_BITS)
+                    sampled = samples(np.sort((rows << _U(_HASH_BITS)) | moved), texts.rows)
+                    offsets = pa.array(np.arange(0, sampled.size + 1, SAMPLES, dtype=np.int32))
+                    numbers = pa.array(np.full(texts.rows, number, np.int32))
+                    lists = pa.ListArray.from_arrays(offsets, pa.array(sampled.ravel()))
+                    yield pa.RecordBatch.from_arrays([ids, numbers, lists], names=["id", "number", "samples"])
+
+    return run
+
+
+def _split(sampled: DataFrame, runs: int) -> tuple[DataFrame, DataFrame, DataFrame | None, int]:
+    """Split the sets of ``sampled(id, number, samples)`` in ``runs`` runs for each number.
+
+    Returns the small groups ``path, id``, links ``a, b`` of sets that share all
+    samples of a run, the sets in large groups after two splits, and the deepest split.
+    Groups of the same sets have the same path.
+    """
     depth = SAMPLES // runs
     tokens = F.array(*(F.struct(F.lit(r).alias("run"), F.slice("samples", r * depth + 1, depth).alias("tokens")) for r in range(runs)))
-    rows = sets.select("id", F.explode(tokens).alias("t")).select(
-        "id", "t.tokens", F.xxhash64("t.run", F.get("t.tokens", F.lit(0))).alias("path")
+    rows = sampled.select("id", "number", F.explode(tokens).alias("t")).select(
+        "id", "t.tokens", F.xxhash64("number", "t.run", F.get("t.tokens", F.lit(0))).alias("path")
     )
-    rows, links, small = stored(rows, "paths"), [], []
+    rows, small, deep = stored(rows, "paths"), [], None
+    links = rows.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     for level in range(1, depth + 1):
-        sizes = rows.groupBy("path").agg(F.count("*").alias("size"), F.min("id").alias("least")).filter("size > 1")
-        rows = stored(rows.join(sizes, "path"), f"paths-{level}")
-        small.append(rows.filter(F.col("size") <= SMALL_GROUP).select("path", "id"))
+        sizes = rows.groupBy("path").agg(
+            F.count("*").alias("size"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("members")
+        )
+        rows = stored(rows.join(sizes.filter("size > 1"), "path"), f"paths-{level}")
+        small.append(rows.filter(F.col("size") <= SMALL_GROUP).select(F.xxhash64("size", "members").alias("path"), "id"))
         rows = rows.filter(F.col("size") > SMALL_GROUP)
         if rows.isEmpty():
             break
+        if level == SPLITS:
+            deep = rows.select("id").distinct()
         if level == depth:
             # These sets share every sample of a run: link them all to the first.
-            links.append(rows.select(F.col("id").alias("a"), F.col("least").alias("b")))
+            links = rows.select(F.col("id").alias("a"), F.col("least").alias("b"))
         else:
             rows = rows.select("id", "tokens", F.xxhash64("path", F.get("tokens", F.lit(level))).alias("path"))
     groups = small[0]
     for more in small[1:]:
         groups = groups.union(more)
+    return groups, links, deep, level
+
+
+def candidate_links(docs: DataFrame, sets: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Links ``a, b`` that connect all sets (``id, n, samples``) that the runs find alike.
+
+    ``id`` is the ``doc_id`` of a text in ``docs`` that has this set.
+    """
+    runs = runs_for(recall, similarity)
+    groups, links, deep, deepest = _split(sets.select("id", F.lit(-1).alias("number"), "samples"), runs)
+    if deep is not None:
+        deep, done = stored(deep, "deep-sets"), 0
+        texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(deep, "id")
+        while (wanted := math.ceil(further_runs(recall, similarity, deepest) / runs)) > done:
+            sampled = texts.mapInArrow(_sample_again(done, wanted), "id long, number int, samples array<int>")
+            more_groups, more_links, _, level = _split(sampled.dropDuplicates(["id", "number"]), runs)
+            groups, links = groups.union(more_groups), links.union(more_links)
+            deepest, done = max(deepest, level), wanted
     least = similarity - 3.5 * math.sqrt(similarity * (1 - similarity) / SAMPLES)
-    found = map_groups(groups.join(sets, "id").select("path", "id", "n", "samples"), "path", _compare_samples(least), "a long, b long")
-    for more in links:
-        found = found.union(more)
-    return found
+    groups = groups.distinct().join(sets, "id").select("path", "id", "n", "samples")
+    return map_groups(groups, "path", _compare_samples(least), "a long, b long").union(links)
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -270,7 +332,7 @@ def join_similar(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999
         F.min("doc_id").alias("id"), F.count("*").alias("weight"), F.min_by("samples", "doc_id").alias("samples"), F.max("n").alias("n")
     )
     classes = stored(classes, "equal-sets")
-    candidates = connected_components(candidate_links(classes.select("id", "n", "samples"), similarity, recall))
+    candidates = connected_components(candidate_links(docs, classes.select("id", "n", "samples"), similarity, recall))
     members = classes.select("id", "weight").join(candidates.withColumnRenamed("node", "id"), "id")
     linked = stored(exact_links(docs, members, similarity), "exact-links")
     groups = connected_components(linked.select(F.col("id").alias("a"), F.col("linked_to").alias("b")))

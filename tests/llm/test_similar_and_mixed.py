@@ -43,6 +43,16 @@ def test_join_matches_brute_force(spark, monkeypatch):
         assert found == expected
 
 
+def test_pairs_in_groups_that_take_many_splits_are_found(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "SMALL_GROUP", 2)
+    common, rows = prose(1, 70), []
+    for pair in range(300):
+        own = prose(1000 + pair, 53)
+        rows += [(2 * pair + side, f"{common} {own} {prose(5000 + 2 * pair + side, 14)}", "a") for side in (0, 1)]
+    found = similar_sets.join_similar(docs(spark, rows)).filter("n_links = 1 and class_id = doc_id - doc_id % 2")
+    assert found.count() >= 2 * 299
+
+
 def test_join_of_an_empty_table(spark):
     assert similar_sets.join_similar(docs(spark, [])).count() == 0
 
