@@ -1,6 +1,7 @@
 """Find secrets in texts, with a random forest that removes false positives.
 
-A pattern proposes every long unbroken string.  The forest judges it by its
+A pattern proposes every long unbroken string, and shorter or punctuated ones
+that are assigned to the name of a credential.  The forest judges it by its
 length, the changes between letters and digits, how much of it is made of common
 word parts, whether it looks like a path, and the words beside it.  It learns
 from labelled findings.  Everything is built from SQL functions and Spark ML.
@@ -16,11 +17,18 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.stored import stored
 
-CANDIDATE = r"(?<![A-Za-z0-9_/+=-])[A-Za-z0-9_/+=-]{16,}"
 #: Labelled findings of each class used for training, at most.
 MAX_LABELLED = 20_000
 
 CREDENTIAL_WORDS = "token|secret|password|passwd|pwd|api_?key|access_?key|private_?key|credential|auth"
+#: What stands between the name of a credential and its value.
+_ASSIGNED = rf"(?:{CREDENTIAL_WORDS})[A-Za-z0-9_]{{0,12}}[\"']?\s{{0,3}}(?::=|=>|[:=])\s{{0,3}}"
+#: Quoted values end at their quote, others at white space or a sign that ends a value in code, urls and lists.
+CANDIDATE = (
+    rf"(?<=[\"'])(?<=(?i:{_ASSIGNED})[\"'])[^\s\"']{{4,}}(?=[\"'])"
+    rf"|(?<=[:=>\s])(?<=(?i:{_ASSIGNED}))[^\s\"'<>,;&(){{}}\[\]]{{4,}}"
+    r"|(?<![A-Za-z0-9_/+-])[A-Za-z0-9_/+-]{16,}(?:={1,2}(?![A-Za-z0-9_/+=-]))?"
+)
 CHECKSUM_WORDS = "sha1|sha256|md5|checksum|digest|commit|revision|uuid|integrity"
 #: Frequent letter groups of several languages; random strings seldom contain them.
 WORD_PARTS = "the|and|ing|ion|ent|tio|ere|her|ate|ver|ter|hat|ers|est|que|ado|ien|los|con|der|die|und|ein|sch|ich|cht|ung|gen|les|des|ment|eau|our|one|ou|th|er|on|an|re|ti|es|or|en|st|nd"
@@ -52,13 +60,16 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("secrets"),
         F.split("text", CANDIDATE, -1).alias("gaps"),
     ).filter(F.size("secrets") > 0)
+    # Five candidates and the gaps between them are longer than what is kept of the text before.
+    piece = lambda name, i: F.coalesce(F.get(name, i), F.lit(""))
+    text = lambda i, steps: F.concat(*(piece(name, i + k) for k in steps for name in ("gaps", "secrets")))
     around = F.transform(
         "secrets",
         lambda secret, i: F.struct(
             i.alias("number"),
             secret.alias("secret"),
-            F.right(F.get("gaps", i), F.lit(40)).alias("before"),
-            F.left(F.get("gaps", i + 1), F.lit(10)).alias("after"),
+            F.right(F.concat(text(i, range(-5, 0)), piece("gaps", i)), F.lit(40)).alias("before"),
+            F.left(text(i, range(1, 4)), F.lit(10)).alias("after"),
         ),
     )
     return found.select("doc_id", F.explode(around).alias("c")).select("doc_id", "c.*")
@@ -74,12 +85,15 @@ def label_by_context(findings: DataFrame) -> DataFrame:
     """Label the findings whose surroundings settle the matter; the others are left out.
 
     1: a mix of letters and digits that is assigned to a credential.  0: only
-    letters, only digits, or part of a url, with no credential word before it.
+    letters, only digits, or part of a url, with no credential word before it, or
+    an unquoted plain word after one, as in prose.
     """
     mixed = F.col("secret").rlike("[0-9]") & F.col("secret").rlike("[A-Za-z]")
     named = F.lower("before").rlike(CREDENTIAL_WORDS)
-    assigned = F.lower("before").rlike(f"({CREDENTIAL_WORDS})[\"']? *[:=] *[\"']?$")
-    label = F.when(mixed & assigned, 1.0).when(~named & (~mixed | F.col("before").rlike("://[^ ]*$")), 0.0)
+    assigned = F.lower("before").rlike(f"{_ASSIGNED}[\"']?$")
+    word = F.col("secret").rlike("^[A-Z]?[a-z]+[.!?]?$") & ~F.col("before").rlike("[\"']$")
+    harmless = (~named & (~mixed | F.col("before").rlike("://[^ ]*$"))) | word
+    label = F.when(mixed & assigned, 1.0).when(harmless, 0.0)
     return findings.withColumn("label", label).filter("label is not null")
 
 
