@@ -1,9 +1,9 @@
 """Remove passages that repeat across documents: seed and extend.
 
 The seed of a passage of 13 words is its smallest five-word hash, a winnowed
-anchor, so equal passages always have equal seeds.  Seeds meet in buckets.  For
-each one, fingerprints of the passages around it tell how far the match extends
-to the left and right.  The words of every matched passage go, except in the
+anchor, so equal passages always have equal seeds.  Seeds meet in buckets.  There
+the 64-bit hashes of the passages around them tell which are equal; fewer bits
+would confuse different passages around a frequent seed.  The words of every matched passage go, except in the
 document with the smallest ``doc_id``.
 
 Passages travel packed: one row holds all seeds that a piece of text sends to a
@@ -28,7 +28,7 @@ SEED = 5
 #: Words whose passages meet in one bucket, on average.
 BUCKET_WORDS = 500_000
 
-_PACKED = "bucket int, docs binary, places binary, seeds binary, lengths binary, prints binary"
+_PACKED = "bucket int, docs binary, places binary, lengths binary, passages binary"
 _U = np.uint64
 
 
@@ -103,7 +103,7 @@ def _rows(buckets, docs, tag, starts, seeds, passages) -> Iterator[pa.RecordBatc
         first, n = _runs(new, 0xFFFF)
         known = at[first]
         places = _place(tag[known], starts[known], n)
-        packed.append((int(seeds[0] % _U(buckets)), docs[known].tobytes(), places.tobytes(), None, None, None))
+        packed.append((int(seeds[0] % _U(buckets)), docs[known].tobytes(), places.tobytes(), None, None))
     at = np.flatnonzero(~repeated)
     new = np.ones(len(at), bool)
     new[1:] = (np.diff(at) != 1) | (np.diff(starts[at]) != 1) | (seeds[at][1:] != seeds[at][:-1])
@@ -111,12 +111,10 @@ def _rows(buckets, docs, tag, starts, seeds, passages) -> Iterator[pa.RecordBatc
     head = at[first]
     bucket = (seeds[head] % _U(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    prints = (passages[at] >> _U(32)).astype(np.uint32)
-    # Fingerprints follow their seeds into bucket order.
+    # Passages follow their seeds into bucket order.
     moved = np.repeat(first[order] - (np.cumsum(n[order]) - n[order]), n[order]) + np.arange(len(at))
-    prints, n, head, bucket = prints[moved], n[order], head[order], bucket[order]
+    passages, n, head, bucket = passages[at][moved], n[order], head[order], bucket[order]
     places = _place(tag[head], starts[head], np.zeros(len(head), np.int64))
-    named = (seeds[head] >> _U(32)).astype(np.uint32)
     edges = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else np.empty(0, int)
     ends = np.append(0, np.cumsum(n))
     for a, b in zip(edges, np.append(edges[1:], len(bucket))):
@@ -125,13 +123,12 @@ def _rows(buckets, docs, tag, starts, seeds, passages) -> Iterator[pa.RecordBatc
                 int(bucket[a]),
                 docs[head[a:b]].tobytes(),
                 (places[a:b] >> 16).tobytes(),
-                named[a:b].tobytes(),
                 n[a:b].astype(np.uint8).tobytes(),
-                prints[ends[a] : ends[b]].tobytes(),
+                passages[ends[a] : ends[b]].tobytes(),
             )
         )
-    kinds = [pa.int32(), *[pa.binary()] * 5]
-    names = ["bucket", "docs", "places", "seeds", "lengths", "prints"]
+    kinds = [pa.int32(), *[pa.binary()] * 4]
+    names = ["bucket", "docs", "places", "lengths", "passages"]
     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*packed), kinds)], names=names)
 
 
@@ -141,14 +138,13 @@ def _join(column: pa.ChunkedArray, kind) -> np.ndarray:
 
 def _match(bucket: pa.Table) -> pa.Table:
     """Passages of one bucket that also start in a document with a smaller id."""
-    settled = bucket.filter(bucket["seeds"].is_null())
+    settled = bucket.filter(bucket["lengths"].is_null())
     docs, places = [_join(settled["docs"], np.int64)], [_join(settled["places"], np.int64)]
-    open_rows = bucket.filter(bucket["seeds"].is_valid())
+    open_rows = bucket.filter(bucket["lengths"].is_valid())
     if len(open_rows):
         n = _join(open_rows["lengths"], np.uint8).astype(np.int64)
-        seed = np.repeat(_join(open_rows["seeds"], np.uint32).astype(_U), n)
         doc = np.repeat(_join(open_rows["docs"], np.int64), n)
-        keys = (seed << _U(32)) | _join(open_rows["prints"], np.uint32)
+        keys = _join(open_rows["passages"], _U)
         inner = np.arange(len(keys)) - np.repeat(np.cumsum(n) - n, n)
         at = np.flatnonzero(doc > _smallest_doc(keys, doc))
         if len(at):

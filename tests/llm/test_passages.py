@@ -96,3 +96,11 @@ def test_repeats_match_brute_force(spark):
             row = got[doc_id]
             assert (row.n_words, row.n_removed) == (len(words), len(gone))
             assert row.kept_text == " ".join(w for i, w in enumerate(words) if i not in gone)
+
+
+def test_different_passages_around_one_seed_stay(spark):
+    # The 64-bit hashes of these passages agree in their upper half.
+    seed = "w306769 w306770 w306771 w306772 w306773"
+    texts = [f"w728 w14 w670 w30 w810 w112 w5 w147 {seed}", f"w383 w910 w58 w0 w715 w242 w443 w99 {seed}"]
+    found = repeated_passages.remove_repeats(docs(spark, [(i, text, "a") for i, text in enumerate(texts)])).collect()
+    assert {r.doc_id: r.kept_text for r in found} == dict(enumerate(texts))
