@@ -348,6 +348,12 @@ def join_similar(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its class, unchanged."""
+    """The rows of ``docs`` whose ``doc_id`` is the smallest of its class, unchanged.
+
+    Of rows with the same ``doc_id`` and text, one stays; rows without a ``doc_id`` all do.
+    """
     gone = join_similar(docs, similarity, recall).filter("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id")
+    copies = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(copies)

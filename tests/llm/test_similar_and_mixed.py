@@ -53,6 +53,12 @@ def test_pairs_in_groups_that_take_many_splits_are_found(spark, monkeypatch):
     assert found.count() >= 2 * 299
 
 
+def test_one_of_equal_rows_stays(spark):
+    rows = [(1, prose(1, 40), "a"), (1, prose(1, 40), "a"), (2, prose(1, 40), "a"), (3, prose(3, 40), "b")]
+    kept = similar_sets.keep_one_of_each(docs(spark, rows))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3] and kept.columns == docs(spark, []).columns
+
+
 def test_join_of_an_empty_table(spark):
     assert similar_sets.join_similar(docs(spark, [])).count() == 0
 
