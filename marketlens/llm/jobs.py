@@ -22,6 +22,7 @@ from marketlens.llm import (
     similar_sets,
     training_order,
     url_filter,
+    word_pieces,
 )
 from marketlens.sources.layers import scratch_dir
 
@@ -109,6 +110,18 @@ def shards_of(docs: DataFrame) -> DataFrame:
     return training_order.write_training_order(docs, ranks, folder).withColumn("folder", F.lit(folder))
 
 
+def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to, with the vocabulary in ``TOKENIZER_DIR``."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = word_pieces.encode_texts(_table(spark, data_dir, "documents"), vocabulary, decoded=True)
+    return encoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def pseudonymise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with pseudonyms for personal data; set the key in ``PSEUDONYM_KEY``."""
     key = os.environ.get("PSEUDONYM_KEY", "unsafe default key")
