@@ -22,6 +22,7 @@ from marketlens.llm import (
     similar_sets,
     training_order,
     url_filter,
+    whitening,
     word_pieces,
 )
 from marketlens.sources.layers import scratch_dir
@@ -122,6 +123,11 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
+
+
 def pseudonymise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with pseudonyms for personal data; set the key in ``PSEUDONYM_KEY``."""
     key = os.environ.get("PSEUDONYM_KEY", "unsafe default key")
