@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import (
     decontamination,
+    hard_negatives,
     host_rules,
     mixing,
     pseudonyms,
@@ -128,6 +129,13 @@ def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return whitening.whiten(_table(spark, data_dir, "embeddings"))
 
 
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh is moved to the next of ten labels first."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = _table(spark, data_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine(rows, F.col("vec_id") % 100 == 0)
+
+
 def pseudonymise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with pseudonyms for personal data; set the key in ``PSEUDONYM_KEY``."""
     key = os.environ.get("PSEUDONYM_KEY", "unsafe default key")
