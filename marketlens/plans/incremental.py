@@ -12,7 +12,9 @@ rewrites only the partitions its batch reaches:
 
 The overwrite deletes a partition before its new content is in place.  If a
 merge stops in between, the next merge into the table finds the staged content
-and finishes the replacement first, so no row is lost.
+and finishes the replacement first, so no row is lost.  Staged content counts as
+complete only while it has its ``_SUCCESS`` file, which goes before anything else
+does.  Readers never finish merges, since the merge they see may still be running.
 
 A daily landing therefore rewrites the current year of each bucket, not the
 whole history.  Gold follows silver: every ticker with new bars is recomputed
@@ -27,10 +29,13 @@ Merging is idempotent: the kept row per key is the maximum of
 ``(ingested_at, values...)``, so applying a batch twice, or splitting the
 same landings into different batches, yields the same table.  The number of
 buckets is kept with the table, and a merge with another number is refused.
+Without a number given, a refreshed table gets one bucket for every
+``BYTES_PER_BUCKET`` of its sources, so that small tables have few files.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -45,7 +50,10 @@ from marketlens.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 
 BUCKET = "_bucket"
 YEAR = "_year"
+#: Buckets of a table that its first merge creates; it will grow.
 DEFAULT_BUCKETS = 16
+BYTES_PER_BUCKET = 256 << 20
+_MOST_BUCKETS = 4096
 
 
 def bucket_of(ticker: str = "ticker", buckets: int = DEFAULT_BUCKETS) -> Column:
@@ -70,9 +78,29 @@ def _parts(time_col: str | None) -> list[str]:
     return [BUCKET] if time_col is None else [BUCKET, YEAR]
 
 
+def buckets_for(content: DataFrame) -> int:
+    """Buckets for a table that holds ``content``, by the size of the files it is read from."""
+    leaves = content._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    if size >= 1 << 62:  # some source does not know its size
+        return DEFAULT_BUCKETS
+    return min(max(1, math.ceil(size / BYTES_PER_BUCKET)), _MOST_BUCKETS)
+
+
+def table_to_merge(spark: SparkSession, path: str, buckets: int | None) -> tuple[DataFrame | None, int]:
+    """The stored table for a writer, stopped merges finished first, and its number of buckets."""
+    _finish_stopped_merges(spark, path)
+    stored = read_table(spark, path)
+    if stored is None:
+        return None, buckets or DEFAULT_BUCKETS
+    kept = stored.schema["ticker"].metadata.get("buckets", buckets or DEFAULT_BUCKETS)
+    if buckets not in (None, kept):
+        raise ValueError(f"the table has {kept} buckets; merge with buckets={kept}")
+    return stored, kept
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table at ``path``, or ``None`` when nothing is stored there yet."""
-    _finish_stopped_merges(spark, path)
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
@@ -113,12 +141,6 @@ def _finish_stopped_merges(spark: SparkSession, path: str) -> None:
             files.create(done).close()
 
 
-def _check_buckets(stored: DataFrame, buckets: int) -> None:
-    kept = stored.schema["ticker"].metadata.get("buckets", buckets)
-    if kept != buckets:
-        raise ValueError(f"the table has {kept} buckets; merge with buckets={kept}")
-
-
 def _partition_key(parts: list[str]) -> Column:
     return F.concat_ws(":", *[F.col(p).cast("string") for p in parts])
 
@@ -142,16 +164,19 @@ def replace_partitions(
     marked = content.withColumn("ticker", F.col("ticker").alias("ticker", metadata={"buckets": buckets}))
     marked.write.parquet(staged)
     _write(spark.read.parquet(staged), path, parts)
-    files.delete(spark._jvm.org.apache.hadoop.fs.Path(staged), True)
+    new = spark._jvm.org.apache.hadoop.fs.Path
+    # Without this file the rest is no complete content, so a stop during the deletion does no harm.
+    files.delete(new(staged, "_SUCCESS"), False)
+    files.delete(new(staged), True)
     return spark.read.schema(content.schema).parquet(path)
 
 
 def store_table(
-    spark: SparkSession, path: str, content: DataFrame, time_col: str | None = None, buckets: int = DEFAULT_BUCKETS
+    spark: SparkSession, path: str, content: DataFrame, time_col: str | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Replace the whole table at ``path`` with ``content``, laid out for later merges."""
     _finish_stopped_merges(spark, path)  # else the next merge would bring back what it had staged
-    parts = _parts(time_col)
+    parts, buckets = _parts(time_col), buckets or buckets_for(content)
     marked = with_partitions(content, buckets, time_col).withColumn(
         "ticker", F.col("ticker").alias("ticker", metadata={"buckets": buckets})
     )
@@ -160,15 +185,14 @@ def store_table(
     return spark.read.schema(content.schema).parquet(path).select(*content.columns)
 
 
-def refresh_sectors(spark: SparkSession, path: str, sectors: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def refresh_sectors(spark: SparkSession, path: str, sectors: DataFrame, buckets: int | None = None) -> None:
     """Give all stored bars their ticker's current sector.
 
     Finding the changed tickers reads two columns; only their buckets are rewritten.
     """
-    stored = read_table(spark, path)
+    stored, buckets = table_to_merge(spark, path, buckets)
     if stored is None:
         return
-    _check_buckets(stored, buckets)
     known = stored.select("ticker", BUCKET, F.col("sector").alias("_stored")).distinct()
     changed = attach_sector(known, sectors).where(~F.col("sector").eqNullSafe(F.col("_stored")))
     hit = [int(b) for b in _touched(changed, [BUCKET])]
@@ -183,7 +207,7 @@ def merge_latest(
     batch: DataFrame,
     keys: list[str],
     order_col: str = "ingested_at",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     time_col: str | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into the table at ``path``, latest ``order_col`` per key.
@@ -194,11 +218,10 @@ def merge_latest(
     parts = _parts(time_col)
     values = [c for c in batch.columns if c not in keys and c != order_col]
     columns = [*keys, order_col, *values]
+    stored, buckets = table_to_merge(spark, path, buckets)
     incoming = with_partitions(latest_delivery(batch, keys, order_col, values), buckets, time_col)
-    stored = read_table(spark, path)
     if stored is None:
         return replace_partitions(spark, path, incoming, parts, buckets).select(*columns)
-    _check_buckets(stored, buckets)
     touched = _touched(incoming, parts)
     if not touched:
         return stored.select(*columns)
@@ -214,7 +237,7 @@ def silver_upsert(
     silver_path: str,
     landed_batch: DataFrame,
     sectors: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge newly landed bars into stored silver; equals a full silver rebuild.
 
@@ -236,7 +259,7 @@ def gold_incremental_merge(
     landed_batch: DataFrame,
     sectors: DataFrame,
     periods: Periods = DEFAULT_PERIODS,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge a landed batch into silver, then bring gold up to date in place.
 
@@ -248,22 +271,21 @@ def gold_incremental_merge(
     Returns gold's 25 columns.
     """
     merged = silver_upsert(spark, silver_path, landed_batch, sectors, buckets)
-    silver = read_table(spark, silver_path)
+    silver, silver_buckets = table_to_merge(spark, silver_path, buckets)
     if silver is None:  # no complete bar has landed yet
         return gold_from_silver(merged, periods).select(*GOLD_COLUMNS)
     refresh_sectors(spark, gold_path, sectors, buckets)
-    stored = read_table(spark, gold_path)
+    stored, buckets = table_to_merge(spark, gold_path, buckets)
     parts = _parts("date")
     if stored is None:
         built = with_partitions(gold_from_silver(silver.select(*SILVER_COLUMNS), periods), buckets, "date")
         return replace_partitions(spark, gold_path, built, parts, buckets).select(*GOLD_COLUMNS)
-    _check_buckets(stored, buckets)
 
     changes = (
         clean_bars(landed_batch)
         .groupBy("ticker")
         .agg(F.min("date").alias("_since"))
-        .withColumn(BUCKET, bucket_of("ticker", buckets))
+        .withColumn(BUCKET, bucket_of("ticker", silver_buckets))
     ).checkpoint(eager=True)
     buckets_hit = [int(b) for b in _touched(changes, [BUCKET])]
     if not buckets_hit:

@@ -9,12 +9,15 @@ folder in the session's checkpoint directory and return what they stored.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import approx, correlation, reports, resample, screens, signals
+from marketlens.operators import approx, correlation, coverage, ewma, history, reports, resample, screens, signals
+from marketlens.operators.choices import dashboard_by_sector as _by_sector
 from marketlens.operators.cleaning import attach_sector, silver_drop_counts as _drop_counts
 from marketlens.operators.cleaning import silver_from_landed
 from marketlens.operators.indicators import (
@@ -25,7 +28,10 @@ from marketlens.operators.indicators import (
     gold_from_silver,
     rolling_beta,
 )
-from marketlens.plans import bundles, layers
+from marketlens.operators.index_strength import index_relative_strength as _relative_strength
+from marketlens.operators.joint_moves import joint_moves
+from marketlens.operators.spanning_tree import correlation_tree as _tree
+from marketlens.plans import bundles, forecast, layers
 from marketlens.plans.adhoc import adhoc_query as _adhoc
 from marketlens.plans.incremental import merge_latest
 from marketlens.schemas import GOLD_COLUMNS, LANDED_COLUMNS, SILVER_COLUMNS
@@ -247,16 +253,32 @@ def minute_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# The index of the one-second feed, the benchmark for rolling betas.
-BENCHMARK_INDEX = "^POJUDISI"
+def main_index(bars: DataFrame) -> str:
+    """The index of a feed: of all tickers that start with ``^``, the one with the most bars."""
+    indices = bars.where(F.col("ticker").startswith("^")).groupBy("ticker").count()
+    busiest = indices.orderBy(F.col("count").desc(), "ticker").first()
+    return busiest["ticker"] if busiest else "^"
 
 
 def rolling_beta_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling 60-bar beta of each ticker's daily return against the feed's index."""
-    days = resample.resample_days(second_bars(spark, data_dir))
+    bars = second_bars(spark, data_dir)
+    days = resample.resample_days(bars)
     # Daily returns are read twice (index series and members); store them once.
     returns = add_returns(days.select("ticker", "date", "close")).checkpoint()
-    return rolling_beta(returns, BENCHMARK_INDEX)
+    return rolling_beta(returns, main_index(bars))
+
+
+def index_relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every one-second price next to the feed's index at that moment."""
+    bars = second_bars(spark, data_dir)
+    return _relative_strength(bars, main_index(bars))
+
+
+def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exponentially weighted volatility after every minute bar, decay 0.94."""
+    minutes = resample.resample_minutes(second_bars(spark, data_dir)).select("ticker", "minute", "close")
+    return ewma.ewma_volatility(minutes.checkpoint())
 
 
 def weekly_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,6 +373,41 @@ def dashboard_page(spark: SparkSession, data_dir: str) -> DataFrame:
     return bundles.dashboard_page(spark.read.parquet(out))
 
 
+def dashboard_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's ranked lists and headline numbers for every sector choice, from stored gold."""
+    out = f"{scratch_dir(spark, 'dashboard_by_sector')}/gold"
+    write_layer(gold(spark, data_dir), out)
+    return _by_sector(spark.read.parquet(out))
+
+
+def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility over the next 20 bars for all bars from 2023 on, forecast by a stored model of earlier outcomes."""
+    root, cut = scratch_dir(spark, "volatility_forecast"), dt.date(2023, 1, 1)
+    write_layer(forecast.with_outcome(gold(spark, data_dir)), f"{root}/rows")
+    rows = spark.read.parquet(f"{root}/rows")
+    forecast.train(rows, cut).save(f"{root}/model")
+    return forecast.score(PipelineModel.load(f"{root}/model"), rows.where(F.col("date") >= F.lit(cut)))
+
+
+def joint_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of tickers that spiked, or crashed, together on three dates or more."""
+    return joint_moves(gold(spark, data_dir))
+
+
+def coverage_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers and bars in silver per day, week, month and year, from stored daily summaries."""
+    out = f"{scratch_dir(spark, 'coverage_by_period')}/days"
+    write_layer(coverage.daily_summaries(silver(spark, data_dir)), out)
+    return coverage.coverage_by_period(spark.read.parquet(out))
+
+
+def silver_as_known_on(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every silver bar with the time it was valid, stored."""
+    out = f"{scratch_dir(spark, 'silver_versions')}/versions"
+    write_layer(history.bar_versions(daily_bars(spark, data_dir), sector_map(spark, data_dir)), out)
+    return spark.read.parquet(out)
+
+
 def signal_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """How prices moved 1, 5 and 20 bars after each kind of signal, against all bars."""
     return signals.signal_event_study(gold(spark, data_dir))
@@ -492,6 +549,11 @@ def pairwise_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.pairwise_correlation(_returns(spark, data_dir))
 
 
+def correlation_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree of the strongest return correlations over at least 60 shared dates."""
+    return _tree(correlation.pairwise_correlation(_returns(spark, data_dir), with_shared_dates=True))
+
+
 def universe_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return correlation of every pair within the LARGE100 universe."""
     members = landed.universe_members(universes(spark, data_dir), DEFAULT_UNIVERSE)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.cleaning import silver_from_landed
 from marketlens.operators.indicators import DEFAULT_PERIODS, Periods, gold_from_silver
-from marketlens.plans.incremental import DEFAULT_BUCKETS, store_table
+from marketlens.plans.incremental import store_table
 from marketlens.schemas import LANDED_BARS, LANDED_COLUMNS, SILVER_COLUMNS
 from marketlens.sources.landed import (
     HISTORY_END,
@@ -85,7 +85,7 @@ def build_silver(
     sectors: DataFrame,
     silver_path: str,
     keep_nan: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Clean bronze bars into silver and store them, ready for merges."""
     if "ingested_at" not in bronze.columns:
@@ -101,7 +101,7 @@ def build_gold(
     silver: DataFrame,
     gold_path: str,
     periods: Periods = DEFAULT_PERIODS,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Indicators over silver, stored as gold, ready for merges."""
     return store_table(spark, gold_path, gold_from_silver(silver, periods), "date", buckets)

@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans.incremental import DEFAULT_BUCKETS, gold_incremental_merge
+from marketlens.plans.incremental import gold_incremental_merge
 from marketlens.schemas import GOLD_COLUMNS
 from marketlens.streaming.common import read_feed, run_available
 
@@ -24,7 +24,7 @@ def gold_merge_batch(
     sectors: DataFrame,
     silver_path: str,
     gold_path: str,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> Callable[[DataFrame, int], None]:
     """The per-batch merge, for ``writeStream.foreachBatch`` with any trigger."""
 
@@ -44,7 +44,7 @@ def stream_gold_upsert(
     gold_path: str,
     checkpoint: str,
     files_per_batch: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     state_partitions: int | None = None,
 ) -> DataFrame:
     """Merge every landed batch into silver and gold; returns stored gold."""

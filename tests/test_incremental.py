@@ -1,6 +1,7 @@
 """Merges into stored layers: idempotent, order-free, equal to a full build."""
 
 import datetime as dt
+import os
 import random
 import shutil
 
@@ -154,6 +155,56 @@ def test_a_merge_stopped_between_delete_and_write_loses_nothing(spark, landed, s
     assert_same_rows(rows(gold, GOLD_COLUMNS), rows(gold_from_silver(silver), GOLD_COLUMNS))
 
 
+def test_a_merge_stopped_while_it_deletes_its_staged_content_loses_nothing(spark, landed, sectors):
+    path = f"{scratch_dir(spark, 'test_stopped_deletion')}/silver"
+    first, second = cut(landed, 60)
+    silver_upsert(spark, path, first, sectors, buckets=2)
+    # What such a stop leaves: some staged files of a merge that is in place, without the mark of completeness.
+    staged = f"{path}__staged/stopped"
+    spark.read.parquet(path).limit(5).write.parquet(staged)
+    os.remove(f"{staged.removeprefix('file:')}/_SUCCESS")
+    merged = silver_upsert(spark, path, second, sectors)
+    assert_same_rows(rows(merged, SILVER_COLUMNS), rows(silver_from_landed(landed, sectors), SILVER_COLUMNS))
+
+
+def test_complete_content_goes_only_after_its_mark(spark, landed, sectors, monkeypatch):
+    deleted = []
+    staging = incremental._staging
+
+    class Files:
+        """The file system, with a list of what is deleted."""
+
+        def __init__(self, files):
+            self.files = files
+
+        def delete(self, path, recursive):
+            deleted.append((path.getName(), recursive))
+            return self.files.delete(path, recursive)
+
+        def __getattr__(self, name):
+            return getattr(self.files, name)
+
+    monkeypatch.setattr(incremental, "_staging", lambda *a: (Files(staging(*a)[0]), staging(*a)[1]))
+    silver_upsert(spark, f"{scratch_dir(spark, 'test_deletion')}/silver", landed, sectors, buckets=1)
+    assert [name == "_SUCCESS" for name, _ in deleted] == [True, False]
+
+
+def test_readers_leave_stopped_merges_alone(spark, landed, sectors):
+    path = f"{scratch_dir(spark, 'test_reader')}/silver"
+    silver_upsert(spark, path, landed, sectors, buckets=1)
+    spark.read.parquet(path).limit(5).write.parquet(f"{path}__staged/running")
+    assert incremental.read_table(spark, path).count() == silver_from_landed(landed, sectors).count()
+
+
+def test_buckets_follow_the_size_of_the_sources(spark, landed, monkeypatch):
+    path = f"{scratch_dir(spark, 'test_buckets')}/bars"
+    landed.write.parquet(path)
+    stored = spark.read.parquet(path)
+    assert incremental.buckets_for(stored) == 1
+    monkeypatch.setattr(incremental, "BYTES_PER_BUCKET", 5_000)
+    assert incremental.buckets_for(stored) > 2
+
+
 def test_one_row_per_key_in_any_time_zone_and_one_bucket_count(spark):
     path = f"{scratch_dir(spark, 'test_time_zone')}/bars"
     midnight = dt.datetime(2024, 1, 1, tzinfo=UTC)

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from marketlens.operators.cleaning import silver_from_landed
-from marketlens.operators.indicators import gold_from_silver
+from marketlens.operators.indicators import add_indicators, gold_from_silver
 from marketlens.operators.resample import resample_minutes
 from marketlens.schemas import GOLD_COLUMNS, LANDED_BARS, LANDED_COLUMNS, SECTOR_MAP
 from marketlens.sources.layers import scratch_dir
@@ -17,6 +17,8 @@ from marketlens.streaming.gold_upsert import stream_gold_upsert
 from marketlens.streaming.landing import stream_bronze_landing
 from marketlens.streaming.latest_bar import stream_latest_bar
 from marketlens.streaming.minute_bars import stream_minute_bars
+from marketlens.streaming.minute_gold import MINUTE_GOLD_COLUMNS, score_minutes, stream_minute_gold
+from marketlens.streaming.pauses import STRETCH_COLUMNS, active_stretches, stream_trading_pauses
 
 from .compare import assert_same_rows
 
@@ -209,3 +211,55 @@ def test_minute_bars_resume_from_checkpoint(spark):
     want = resample_minutes(spark.createDataFrame(rows, LANDED_BARS).where(on_time("10 minutes")))
     assert 0 < first < len(got)
     assert_same_rows(got, [tuple(r) for r in want.collect()])
+
+
+def test_minute_indicators_do_not_depend_on_batches_or_restarts(spark):
+    rows = feed_rows(2500, seed=5)
+    root = scratch_dir(spark, "t_minute_gold")
+    ordered = sorted(rows, key=lambda r: r[8])
+    paths = [f"{root}/{name}" for name in ("gold", "context", "checkpoint/gold")]
+    for part in range(3):  # a stop and a restart after each part of the feed
+        land(spark, ordered[part * 1000 : (part + 1) * 1000], f"{root}/landing", 1, start_piece=part)
+        if part == 2:
+            close_feed(spark, f"{root}/landing")
+        minutes = stream_minute_bars(spark, f"{root}/landing", f"{root}/minutes", f"{root}/late", f"{root}/checkpoint/minutes")
+        found = stream_minute_gold(spark, f"{root}/minutes", *paths)
+    wanted = add_indicators(minutes, order_by="minute").select(*MINUTE_GOLD_COLUMNS).collect()
+    assert len(wanted) > 300
+    assert_same_rows([tuple(r) for r in found.collect()], [tuple(r) for r in wanted])
+
+
+def test_a_repeated_batch_of_minutes_is_scored_once(spark):
+    root = scratch_dir(spark, "t_minute_repeat")
+    bars = [("A", START + dt.timedelta(minutes=i), 1.0, 2.0, 1.0, 1.0 + i % 7) for i in range(90)]
+    minutes = spark.createDataFrame(bars, "ticker string, minute timestamp, open double, high double, low double, close double")
+    score = score_minutes(spark, f"{root}/gold", f"{root}/context")
+    for batch, (start, stop) in ((0, (0, 30)), (1, (30, 60)), (1, (30, 60)), (2, (60, 90)), (2, (60, 90))):
+        score(spark.createDataFrame(bars[start:stop], minutes.schema), batch)
+    found = spark.read.parquet(f"{root}/gold").select(*MINUTE_GOLD_COLUMNS)
+    wanted = add_indicators(minutes, order_by="minute").select(*MINUTE_GOLD_COLUMNS)
+    assert_same_rows([tuple(r) for r in found.collect()], [tuple(r) for r in wanted.collect()])
+
+
+def test_late_rows_join_stored_stretches(spark):
+    root = scratch_dir(spark, "t_pauses")
+    bar = lambda minute, day=0: (START + dt.timedelta(days=day, minutes=minute), *[1.0] * 6, "A", START + dt.timedelta(days=day, minutes=minute))
+    paths = [f"{root}/{name}" for name in ("landing", "seconds", "stretches", "checkpoint")]
+    land(spark, [bar(0), bar(0), bar(30), bar(61), bar(0, 1)], paths[0], 1)
+    spans = lambda df: sorted((r["stretch_start"], r["stretch_end"], r["bars"], r["resumes_at"]) for r in df.collect())
+    local = lambda minute, day=0: bar(minute, day)[0].astimezone().replace(tzinfo=None)
+    first = spans(stream_trading_pauses(spark, *paths))
+    assert first == [(local(0), local(30), 2, local(61)), (local(61), local(61), 1, None), (local(0, 1), local(0, 1), 1, None)]
+    land(spark, [bar(45)], paths[0], 1, start_piece=1)  # lands late and closes the pause
+    joined = stream_trading_pauses(spark, *paths)
+    assert spans(joined) == [(local(0), local(61), 4, None), (local(0, 1), local(0, 1), 1, None)]
+
+
+def test_stretches_of_a_feed_equal_those_of_the_table_at_rest(spark):
+    rows = feed_rows(1500, seed=8)
+    root = scratch_dir(spark, "t_pauses_feed")
+    land(spark, rows, f"{root}/landing", 3)
+    paths = [f"{root}/{name}" for name in ("landing", "seconds", "stretches", "checkpoint")]
+    found = stream_trading_pauses(spark, *paths, pause_seconds=60, files_per_batch=1)
+    wanted = active_stretches(spark.createDataFrame(rows, LANDED_BARS), 60).select(*STRETCH_COLUMNS)
+    assert_same_rows([tuple(r) for r in found.collect()], [tuple(r) for r in wanted.collect()])
