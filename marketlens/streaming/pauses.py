@@ -1,9 +1,12 @@
 """Active stretches and trading pauses within the day, kept current as second bars arrive.
 
-Every second in which a ticker traded is stored once per batch, by date.  A batch
-recomputes the stretches of the dates it reaches, from all their stored seconds, so a
-late row can add, lengthen or join stretches however late it lands.  A batch that runs
-again after a stop replaces what it wrote before.
+Every second in which a ticker traded is stored once per batch, by day or month.  A
+batch recomputes the stretches of the days or months it reaches, from all their stored
+seconds, so a late row can add, lengthen or join stretches however late it lands.  A
+batch that runs again after a stop replaces what it wrote before.
+
+Days suit a busy feed that lands in order; months suit a sparse one, or the replay of a
+long history, with fewer and larger files.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from marketlens.streaming.common import is_closing, read_feed, run_available
 
 STRETCH_COLUMNS = ("ticker", "stretch_start", "stretch_end", "bars", "resumes_at")
 DEFAULT_PAUSE = 30 * 60
+_SPANS = {"day": "_date", "month": "trunc(_date, 'MM')"}
 
 
 def active_stretches(seconds: DataFrame, pause_seconds: int = DEFAULT_PAUSE) -> DataFrame:
@@ -39,7 +43,7 @@ def active_stretches(seconds: DataFrame, pause_seconds: int = DEFAULT_PAUSE) ->
 
 
 def update_stretches(
-    spark: SparkSession, seconds_path: str, stretches_path: str, pause_seconds: int = DEFAULT_PAUSE
+    spark: SparkSession, seconds_path: str, stretches_path: str, pause_seconds: int = DEFAULT_PAUSE, span: str = "day"
 ) -> Callable[[DataFrame, int], None]:
     """The per-batch job, for ``writeStream.foreachBatch`` with any trigger."""
 
@@ -48,14 +52,15 @@ def update_stretches(
         writer.partitionBy(*parts).parquet(path)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        seen = batch.where(~is_closing()).select("ticker", "bar_time").distinct()
-        seen = seen.select("*", utc_date("bar_time").alias("_date"), F.lit(batch_id).alias("_batch"))
-        seen = seen.hint("rebalance", "_date").checkpoint()
-        dates = [row[0] for row in seen.select("_date").distinct().collect()]  # a batch reaches few dates
-        if dates:
-            replace(seen, seconds_path, ["_date", "_batch"])
-            reached = spark.read.schema(seen.schema).parquet(seconds_path).where(F.col("_date").isin(dates))
-            replace(active_stretches(reached, pause_seconds).hint("rebalance", "_date"), stretches_path, ["_date"])
+        seen = batch.where(~is_closing()).select("ticker", "bar_time").distinct().withColumn("_date", utc_date("bar_time"))
+        seen = seen.select("ticker", "bar_time", F.expr(_SPANS[span]).alias("_span"), F.lit(batch_id).alias("_batch"))
+        seen = seen.hint("rebalance", "_span").checkpoint()
+        spans = [row[0] for row in seen.select("_span").distinct().collect()]  # at most one per day of history
+        if spans:
+            replace(seen, seconds_path, ["_span", "_batch"])
+            reached = spark.read.schema(seen.schema).parquet(seconds_path).where(F.col("_span").isin(spans))
+            stretches = active_stretches(reached, pause_seconds).withColumn("_span", F.expr(_SPANS[span])).drop("_date")
+            replace(stretches.hint("rebalance", "_span"), stretches_path, ["_span"])
 
     return update
 
@@ -68,11 +73,15 @@ def stream_trading_pauses(
     checkpoint: str,
     pause_seconds: int = DEFAULT_PAUSE,
     files_per_batch: int | None = None,
+    span: str = "day",
 ) -> DataFrame:
-    """Update the stored stretches with everything landed so far; returns them."""
+    """Update the stored stretches with everything landed so far; returns them.
+
+    ``span`` (``day`` or ``month``) is what a batch recomputes, and stays the same for a table.
+    """
     writer = (
         read_feed(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(update_stretches(spark, seconds_path, stretches_path, pause_seconds))
+        .writeStream.foreachBatch(update_stretches(spark, seconds_path, stretches_path, pause_seconds, span))
         .option("checkpointLocation", checkpoint)
     )
     run_available(writer)

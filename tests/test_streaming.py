@@ -260,6 +260,6 @@ def test_stretches_of_a_feed_equal_those_of_the_table_at_rest(spark):
     root = scratch_dir(spark, "t_pauses_feed")
     land(spark, rows, f"{root}/landing", 3)
     paths = [f"{root}/{name}" for name in ("landing", "seconds", "stretches", "checkpoint")]
-    found = stream_trading_pauses(spark, *paths, pause_seconds=60, files_per_batch=1)
+    found = stream_trading_pauses(spark, *paths, pause_seconds=60, files_per_batch=1, span="month")
     wanted = active_stretches(spark.createDataFrame(rows, LANDED_BARS), 60).select(*STRETCH_COLUMNS)
     assert_same_rows([tuple(r) for r in found.collect()], [tuple(r) for r in wanted.collect()])
