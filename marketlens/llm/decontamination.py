@@ -261,10 +261,10 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     A document goes when hits cover at least ``max_share`` of its words; from the
     rest, only the hit words are cut.  Clean documents are unchanged.
     """
-    keys = ["doc_id", "text_key"]
-    hits = find_passages(docs, benchmark, window).filter(F.size("hits") > 0).dropDuplicates(keys)
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"))
-    marked = rows.join(hits, keys, "left").filter(
+    # Equal texts have equal hits, so the text alone finds them, whatever the ``doc_id``.
+    hits = find_passages(docs, benchmark, window).filter(F.size("hits") > 0).drop("doc_id").dropDuplicates(["text_key"])
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_key"))
+    marked = rows.join(hits, "text_key", "left").filter(
         F.col("hits").isNull() | (F.size("hits") < max_share * F.col("n_words"))
     )
     marks = "hits" + "_" * max(map(len, docs.columns))  # a name that no column of the documents has

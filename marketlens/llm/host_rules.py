@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.stored import stored
+from marketlens.llm.stored import row_key, stored
 from marketlens.llm.words import SPACED, find_words, mix, row_sums, spread, text_chunks, windows, within_rows
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
@@ -147,6 +147,8 @@ def apply_rules(docs: DataFrame, host: str = "source", max_rate: float = 0.5) ->
 
 
 def keep_documents(docs: DataFrame, host: str = "source", max_rate: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that pass, unchanged."""
-    rejected = apply_rules(docs, host, max_rate).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` that pass, unchanged, whatever their ``doc_id``."""
+    keys = docs.select(row_key("doc_id", host, "text").alias("doc_id"), F.col(host).alias("host"), "text")
+    rejected = apply_rules(keys, "host", max_rate).filter(~F.col("kept")).select(F.col("doc_id").alias("key")).distinct()
+    rows = docs.select(F.struct("*").alias("doc"), row_key("doc_id", host, "text").alias("key"))
+    return rows.join(rejected, "key", "left_anti").select("doc.*")

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.stored import stored
+from marketlens.llm.stored import row_key, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 GROUP_ROWS = 2000
@@ -168,12 +168,12 @@ def repeating_weights(sizes: DataFrame, cycle: tuple[float, ...] = (1, 2, 3)) ->
 
 
 def mix_documents(docs: DataFrame, weights: DataFrame, max_repeat: float = 3.0, seed: int = 0) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as the mix takes it.
+    """The mixed corpus: each row of ``docs`` as often as the mix takes it, whatever its ``doc_id``.
 
-    Rows that share a ``doc_id`` are taken equally often.
+    Rows with equal ``doc_id``, source and text are taken equally often.
     """
-    copies = choose_copies(document_sizes(docs), weights, max_repeat, seed)
-    taken = copies.filter("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long"))
-    repeated = rows.join(taken, "doc_id").select("doc", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select("doc.*")
+    key = row_key("doc_id", "source", "text")
+    copies = choose_copies(document_sizes(docs.select(key.alias("doc_id"), "source", "text")), weights, max_repeat, seed)
+    taken = copies.filter("copies > 0").groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").alias("copies"))
+    repeated = docs.select(F.struct("*").alias("doc"), key.alias("key")).join(taken, "key")
+    return repeated.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

@@ -210,16 +210,18 @@ def remove_repeats(docs: DataFrame, bucket_words: int = BUCKET_WORDS) -> DataFra
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept_text``, the other words
     with one space between them.  Passages are judged on the input.  One row comes
     back per input row; repeats within one document, or in rows that share a
-    ``doc_id``, stay; texts that are NULL, empty or shorter than 13 words lose nothing.
+    ``doc_id``, stay; a row without a ``doc_id`` counts as the last document; texts that are NULL, empty or shorter than 13 words lose nothing.
     """
+    last = F.lit((1 << 63) - 1)
     rows = docs.select(
-        F.col("doc_id").cast("long"), F.pmod(F.xxhash64("text"), F.lit(1 << 15)).alias("tag"), "text"
+        F.coalesce(F.col("doc_id").cast("long"), last).alias("doc_id"), F.pmod(F.xxhash64("text"), F.lit(1 << 15)).alias("tag"), "text"
     )
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, math.ceil(size / 6 / bucket_words))
     packed = rows.mapInArrow(_pack(buckets), _PACKED)
     places = packed.groupBy("bucket").applyInArrow(_match, "doc_id long, place long")
     places = places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    return rows.join(places, "doc_id", "left").mapInArrow(
+    kept = rows.join(places, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_words long, n_removed long, kept_text string"
     )
+    return kept.withColumn("doc_id", F.when(F.col("doc_id") != last, F.col("doc_id")))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.grouped import components, connected_components, map_groups
-from marketlens.llm.stored import stored
+from marketlens.llm.stored import row_key, stored
 from marketlens.llm.words import find_words, mix, text_chunks, windows, within_rows
 
 SHINGLE = 5
@@ -348,12 +348,18 @@ def join_similar(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999
 
 
 def keep_one_of_each(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its class, unchanged.
+    """One row of ``docs`` for each class, unchanged: that with the smallest ``doc_id``, if any has one.
 
-    Of rows with the same ``doc_id`` and text, one stays; rows without a ``doc_id`` all do.
+    Rows are told apart by ``doc_id`` and text, so those without a ``doc_id`` or with
+    another's are compared as well.  Of equal rows one stays.
     """
-    gone = join_similar(docs, similarity, recall).filter("doc_id <> class_id").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.groupBy("doc_id").count().filter("count > 1 and doc_id is not null").select("doc_id")
-    copies = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(copies)
+    key = row_key("doc_id", "text")
+    keyed = docs.select(key.alias("key"), F.col("doc_id").cast("long"), "text")
+    classes = join_similar(keyed.select(F.col("key").alias("doc_id"), "text"), similarity, recall)
+    named = classes.select(F.col("doc_id").alias("key"), "class_id").distinct().join(keyed.select("key", "doc_id"), "key")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = named.groupBy("class_id").agg(F.min(order).alias("first")).select(F.col("first.key").alias("key"))
+    kept = docs.select(F.struct("*").alias("doc"), key.alias("key")).join(first, "key", "left_semi")
+    repeated = keyed.groupBy("key").count().filter("count > 1").select("key")
+    once = kept.join(repeated, "key", "left_anti")
+    return once.union(kept.join(repeated, "key", "left_semi").dropDuplicates(["key"])).select("doc.*")

@@ -37,8 +37,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _ODD_SPACE = (
     r"  | \n|\n |\A[ \n]|[ \n]\z|[\t\x0B-\r\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-#: Bytes of text that are tokenised together.
-_CHUNK_BYTES = 16 << 20
 
 
 class Encoder:
@@ -58,12 +56,12 @@ class Encoder:
         self.tab = vocabulary[b"\t"]
 
     def _whole(self, text: str) -> np.ndarray:
-        return np.array(self.bpe.encode_ordinary(text), self.kind)
+        return self.bpe.encode_to_numpy(text, disallowed_special=()).astype(self.kind)
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each whole text, equal to those of one pass over it; none for NULL."""
         odd = pc.fill_null(pc.match_substring_regex(column, _ODD_SPACE), False).to_numpy(zero_copy_only=False)
-        for texts in text_chunks(column, _CHUNK_BYTES):
+        for texts in text_chunks(column):
             apart = ~odd[texts.first_row : texts.first_row + texts.rows]
             ids, offsets = self._by_word(texts, apart)
             for row, easy in enumerate(apart.tolist()):
@@ -98,6 +96,18 @@ class Encoder:
         return ids[np.repeat(shift, length[used]) + np.arange(ends[-1])], ends[words.bounds]
 
 
+_encoders: dict[int, Encoder] = {}
+
+
+def _encoder(ranks) -> Encoder:
+    """The encoder of a broadcast vocabulary, made once per Python worker."""
+    key = zlib.crc32(ranks.value)
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = Encoder(ranks.value)
+    return _encoders[key]
+
+
 def _encoded(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
     """``doc_id`` and token ids of every text that is not NULL or empty."""
     for batch in batches:
@@ -133,7 +143,7 @@ def permute(index: np.ndarray, count: int, key: int) -> np.ndarray:
 
 def _count(ranks):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, size = Encoder(ranks.value), 0
+        encoder, size = _encoder(ranks), 0
         for _, ids in _encoded(encoder, batches):
             size += len(ids) + 1
         yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "tokens": [size]})
@@ -145,7 +155,7 @@ def _pack(ranks, first: dict[int, int], total: int, key: int, length: int):
     """Sequences of one partition with their slots; the last one is filled up with end tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks.value)
+        encoder = _encoder(ranks)
         width = encoder.kind.itemsize
         end = np.array([encoder.end], encoder.kind).tobytes()
         stride, part = length * width, TaskContext.get().partitionId()
