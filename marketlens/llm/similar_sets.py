@@ -4,9 +4,11 @@ Every text is the set of its five-word shingles.  A run splits the sets on a
 sampled shingle that they share, and splits every group that is still large on
 a further one, recursively.  Small groups are compared by brute force.  Two sets
 of similarity s stay together through a split with probability s; enough runs
-bring the chance that a pair is never compared below the wanted loss.  Sets whose
-groups need more than two splits get further runs on fresh samples, as many as the
-deepest split asks for.
+bring the chance that a pair is never compared below the wanted loss.  A group that is
+still large after two splits is first compared with a few of its members.  If all sets are
+like one of them, the group is one family of near-copies and is not split any further.
+Sets in other groups that need more splits get further runs on fresh samples, as many as
+the deepest split asks for.
 
 Texts with equal sets are one class from the start.  Groups found by the runs
 are then joined exactly: every pair in a group is compared on its full sets, in
@@ -34,6 +36,8 @@ SAMPLES = 64
 SMALL_GROUP = 500
 #: Splits that the first runs allow for.
 SPLITS = 2
+#: Members that stand for a large group.
+REPRESENTATIVES = 4
 #: Sets on each side of a tile of exact comparisons.
 TILE = 500
 _HASH_BITS = 40
@@ -99,6 +103,43 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _least_agreement(similarity: float) -> float:
+    """Share of equal samples that a pair of this similarity reaches but for a chance of about 1 in 4,000."""
+    return similarity - 3.5 * math.sqrt(similarity * (1 - similarity) / SAMPLES)
+
+
+def _like_representatives(least: float):
+    """For each set of a group, whether its samples agree often enough with those of a representative."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch.column("samples").flatten().to_numpy().reshape(-1, 1, SAMPLES)
+            others = batch.column("others").flatten().flatten().to_numpy().reshape(len(own), -1, SAMPLES)
+            agree = (own == others).mean(axis=2).max(axis=1, initial=0)
+            alike = agree >= np.where(batch.column("n").to_numpy() < SAMPLES, least / 2, least)
+            yield pa.RecordBatch.from_arrays([batch.column("path"), batch.column("id"), pa.array(alike)], names=["path", "id", "alike"])
+
+    return run
+
+
+def _settle_families(rows: DataFrame, sets: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """Links ``a, b`` that join each family of near-copies among the large groups, and the paths of the other groups.
+
+    A set that is like any representative is linked to the group's first one, as are the
+    representatives, so no pair of the family is missed by the exact comparison.
+    """
+    chosen = rows.groupBy("path").agg(
+        *(F.min(F.struct(F.xxhash64("id", F.lit(k)).alias("order"), "id")).alias(f"r{k}") for k in range(REPRESENTATIVES))
+    )
+    chosen = chosen.select("path", F.explode(F.array(*(F.col(f"r{k}.id") for k in range(REPRESENTATIVES)))).alias("id"))
+    samples = sets.select("id", "n", "samples")
+    stand_in = chosen.join(samples, "id").groupBy("path").agg(F.min("id").alias("first"), F.collect_list("samples").alias("others"))
+    compared = rows.select("path", "id").join(samples, "id").join(stand_in.select("path", "others"), "path")
+    compared = stored(compared.mapInArrow(_like_representatives(least), "path long, id long, alike boolean"), "families")
+    links = compared.filter("alike").join(stand_in.select("path", "first"), "path").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    return links.distinct(), compared.filter("not alike").select("path").distinct()
+
+
 def _compare_samples(least: float):
     """Spanning links between the rows of each path whose samples agree often enough."""
 
@@ -165,7 +206,7 @@ def _sample_again(first: int, last: int):
     return run
 
 
-def _split(sampled: DataFrame, runs: int) -> tuple[DataFrame, DataFrame, DataFrame | None, int]:
+def _split(sampled: DataFrame, sets: DataFrame, runs: int, least: float) -> tuple[DataFrame, DataFrame, DataFrame | None, int]:
     """Split the sets of ``sampled(id, number, samples)`` in ``runs`` runs for each number.
 
     Returns the small groups ``path, id``, links ``a, b`` of sets that share all
@@ -188,11 +229,16 @@ def _split(sampled: DataFrame, runs: int) -> tuple[DataFrame, DataFrame, DataFra
         rows = rows.filter(F.col("size") > SMALL_GROUP)
         if rows.isEmpty():
             break
+        if level >= SPLITS:
+            family, mixed = _settle_families(rows, sets, least)
+            links, rows = links.union(family), stored(rows.join(mixed, "path", "left_semi"), f"mixed-{level}")
+            if rows.isEmpty():
+                break
         if level == SPLITS:
             deep = rows.select("id").distinct()
         if level == depth:
             # These sets share every sample of a run: link them all to the first.
-            links = rows.select(F.col("id").alias("a"), F.col("least").alias("b"))
+            links = links.union(rows.select(F.col("id").alias("a"), F.col("least").alias("b")))
         else:
             rows = rows.select("id", "tokens", F.xxhash64("path", F.get("tokens", F.lit(level))).alias("path"))
     groups = small[0]
@@ -206,17 +252,16 @@ def candidate_links(docs: DataFrame, sets: DataFrame, similarity: float, recall:
 
     ``id`` is the ``doc_id`` of a text in ``docs`` that has this set.
     """
-    runs = runs_for(recall, similarity)
-    groups, links, deep, deepest = _split(sets.select("id", F.lit(-1).alias("number"), "samples"), runs)
+    runs, least = runs_for(recall, similarity), _least_agreement(similarity)
+    groups, links, deep, deepest = _split(sets.select("id", F.lit(-1).alias("number"), "samples"), sets, runs, least)
     if deep is not None:
         deep, done = stored(deep, "deep-sets"), 0
         texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(deep, "id")
         while (wanted := math.ceil(further_runs(recall, similarity, deepest) / runs)) > done:
             sampled = texts.mapInArrow(_sample_again(done, wanted), "id long, number int, samples array<int>")
-            more_groups, more_links, _, level = _split(sampled.dropDuplicates(["id", "number"]), runs)
+            more_groups, more_links, _, level = _split(sampled.dropDuplicates(["id", "number"]), sets, runs, least)
             groups, links = groups.union(more_groups), links.union(more_links)
             deepest, done = max(deepest, level), wanted
-    least = similarity - 3.5 * math.sqrt(similarity * (1 - similarity) / SAMPLES)
     groups = groups.distinct().join(sets, "id").select("path", "id", "n", "samples")
     return map_groups(groups, "path", _compare_samples(least), "a long, b long").union(links)
 
