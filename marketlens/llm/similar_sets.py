@@ -117,7 +117,8 @@ def _like_representatives(least: float):
             others = batch.column("others").flatten().flatten().to_numpy().reshape(len(own), -1, SAMPLES)
             agree = (own == others).mean(axis=2).max(axis=1, initial=0)
             alike = agree >= np.where(batch.column("n").to_numpy() < SAMPLES, least / 2, least)
-            yield pa.RecordBatch.from_arrays([batch.column("path"), batch.column("id"), pa.array(alike)], names=["path", "id", "alike"])
+            kept = batch.select(["path", "id", "first"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(alike)], names=[*kept.schema.names, "alike"])
 
     return run
 
@@ -134,10 +135,11 @@ def _settle_families(rows: DataFrame, sets: DataFrame, least: float) -> tuple[Da
     chosen = chosen.select("path", F.explode(F.array(*(F.col(f"r{k}.id") for k in range(REPRESENTATIVES)))).alias("id"))
     samples = sets.select("id", "n", "samples")
     stand_in = chosen.join(samples, "id").groupBy("path").agg(F.min("id").alias("first"), F.collect_list("samples").alias("others"))
-    compared = rows.select("path", "id").join(samples, "id").join(stand_in.select("path", "others"), "path")
-    compared = stored(compared.mapInArrow(_like_representatives(least), "path long, id long, alike boolean"), "families")
-    links = compared.filter("alike").join(stand_in.select("path", "first"), "path").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    return links.distinct(), compared.filter("not alike").select("path").distinct()
+    compared = rows.select("path", "id").join(samples, "id").join(stand_in, "path")
+    schema = "path long, id long, first long, alike boolean"
+    compared = stored(compared.mapInArrow(_like_representatives(least), schema), "families")
+    links = compared.filter("alike and id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    return links, compared.filter("not alike").select("path").distinct()
 
 
 def _compare_samples(least: float):
