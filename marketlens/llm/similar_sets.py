@@ -4,9 +4,13 @@ Every text is the set of its five-word shingles.  A run splits the sets on a
 sampled shingle that they share, and splits every group that is still large on
 a further one, recursively.  Small groups are compared by brute force.  Two sets
 of similarity s stay together through a split with probability s; enough runs
-bring the chance that a pair is never compared below the wanted loss.  Sets whose
-groups need more than two splits get further runs on fresh samples, as many as the
-deepest split asks for.
+bring the chance that a pair is never compared below the wanted loss.
+
+A group that is still large after two splits is compared with one of its sets, the
+centre.  Sets close to the centre leave the group, linked to it.  Whatever could be
+similar to one of them is not far from the centre either, so it is linked as well,
+and no pair is lost.  Only the rest is split further.  Its sets get further runs on
+fresh samples, as many as the deepest split asks for.
 
 Texts with equal sets are one class from the start.  Groups found by the runs
 are then joined exactly: every pair in a group is compared on its full sets, in
@@ -34,6 +38,8 @@ SAMPLES = 64
 SMALL_GROUP = 500
 #: Splits that the first runs allow for.
 SPLITS = 2
+#: Share of samples that a set has in common with the centre of its group to leave the group.
+CLOSE = 0.8
 #: Sets on each side of a tile of exact comparisons.
 TILE = 500
 _HASH_BITS = 40
@@ -165,12 +171,46 @@ def _sample_again(first: int, last: int):
     return run
 
 
-def _split(sampled: DataFrame, runs: int) -> tuple[DataFrame, DataFrame, DataFrame | None, int]:
+def least_agreement(similarity: float) -> float:
+    """Share of equal samples that a pair of this similarity reaches but for a chance of about 1 in 4,000."""
+    return similarity - 3.5 * math.sqrt(similarity * (1 - similarity) / SAMPLES)
+
+
+def _group(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The small groups of ``rows(id, tokens, path)`` as ``path, id``, and the rows of large ones with their ``least`` id."""
+    sizes = rows.groupBy("path").agg(
+        F.count("*").alias("size"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("members")
+    )
+    rows = stored(rows.join(sizes.filter("size > 1"), "path"), name)
+    small = rows.filter(F.col("size") <= SMALL_GROUP).select(F.xxhash64("size", "members").alias("path"), "id")
+    return small, rows.filter(F.col("size") > SMALL_GROUP).select("id", "tokens", "path", "least")
+
+
+def _leave_centre(rows: DataFrame, sets: DataFrame, least: float, name: str) -> tuple[DataFrame, DataFrame]:
+    """Links ``a, b`` of sets to the centre of their group, and the rows that are not close to it.
+
+    Samples differ in at most as many places between a set and the centre as between
+    the set and a close one plus between that one and the centre.  So a set that is
+    similar to a close one agrees with the centre in ``CLOSE + least - 1`` of them.
+    Sets with fewer shingles than samples may agree in half of ``least`` only; they and
+    sets that could be similar to them leave the group if all samples agree.
+    """
+    own = sets.select("id", "n", "samples")
+    centres = rows.select("path", "least").distinct().join(own.select(F.col("id").alias("least"), F.col("samples").alias("centre")), "least")
+    agree = F.aggregate(F.zip_with("samples", "centre", lambda a, b: (a == b).cast("int")), F.lit(0), lambda total, x: total + x) / SAMPLES
+    compared = rows.join(own, "id").join(centres.select("path", "centre"), "path")
+    compared = stored(compared.select("id", "tokens", "path", "least", "n", agree.alias("agree")), name)
+    links = compared.filter(F.col("agree") >= min(CLOSE + least - 1, least / 2)).select(F.col("id").alias("a"), F.col("least").alias("b"))
+    close = (F.col("agree") == 1) | ((F.col("agree") >= CLOSE) & (F.col("n") * CLOSE >= SAMPLES))
+    return links, compared.filter(~close).select("id", "tokens", "path")
+
+
+def _split(sampled: DataFrame, sets: DataFrame, runs: int, least: float) -> tuple[DataFrame, DataFrame, DataFrame | None, int]:
     """Split the sets of ``sampled(id, number, samples)`` in ``runs`` runs for each number.
 
-    Returns the small groups ``path, id``, links ``a, b`` of sets that share all
-    samples of a run, the sets in large groups after two splits, and the deepest split.
-    Groups of the same sets have the same path.
+    Returns the small groups ``path, id``, links ``a, b`` of sets to the centres of
+    large groups or to a set that shares all samples of a run, the sets that need more
+    than two splits, and the deepest split.  Groups of the same sets have the same path.
     """
     depth = SAMPLES // runs
     tokens = F.array(*(F.struct(F.lit(r).alias("run"), F.slice("samples", r * depth + 1, depth).alias("tokens")) for r in range(runs)))
@@ -180,19 +220,22 @@ def _split(sampled: DataFrame, runs: int) -> tuple[DataFrame, DataFrame, DataFra
     rows, small, deep = stored(rows, "paths"), [], None
     links = rows.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     for level in range(1, depth + 1):
-        sizes = rows.groupBy("path").agg(
-            F.count("*").alias("size"), F.min("id").alias("least"), F.bit_xor(F.xxhash64("id")).alias("members")
-        )
-        rows = stored(rows.join(sizes.filter("size > 1"), "path"), f"paths-{level}")
-        small.append(rows.filter(F.col("size") <= SMALL_GROUP).select(F.xxhash64("size", "members").alias("path"), "id"))
-        rows = rows.filter(F.col("size") > SMALL_GROUP)
+        groups, rows = _group(rows, f"paths-{level}")
+        small.append(groups)
         if rows.isEmpty():
             break
+        if level >= SPLITS:
+            near, rows = _leave_centre(rows, sets, least, f"centres-{level}")
+            groups, rows = _group(rows, f"rest-{level}")
+            small.append(groups)
+            links = links.union(near)
+            if rows.isEmpty():
+                break
         if level == SPLITS:
             deep = rows.select("id").distinct()
         if level == depth:
             # These sets share every sample of a run: link them all to the first.
-            links = rows.select(F.col("id").alias("a"), F.col("least").alias("b"))
+            links = links.union(rows.select(F.col("id").alias("a"), F.col("least").alias("b")))
         else:
             rows = rows.select("id", "tokens", F.xxhash64("path", F.get("tokens", F.lit(level))).alias("path"))
     groups = small[0]
@@ -206,17 +249,16 @@ def candidate_links(docs: DataFrame, sets: DataFrame, similarity: float, recall:
 
     ``id`` is the ``doc_id`` of a text in ``docs`` that has this set.
     """
-    runs = runs_for(recall, similarity)
-    groups, links, deep, deepest = _split(sets.select("id", F.lit(-1).alias("number"), "samples"), runs)
+    runs, least = runs_for(recall, similarity), least_agreement(similarity)
+    groups, links, deep, deepest = _split(sets.select("id", F.lit(-1).alias("number"), "samples"), sets, runs, least)
     if deep is not None:
         deep, done = stored(deep, "deep-sets"), 0
         texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(deep, "id")
         while (wanted := math.ceil(further_runs(recall, similarity, deepest) / runs)) > done:
             sampled = texts.mapInArrow(_sample_again(done, wanted), "id long, number int, samples array<int>")
-            more_groups, more_links, _, level = _split(sampled.dropDuplicates(["id", "number"]), runs)
+            more_groups, more_links, _, level = _split(sampled.dropDuplicates(["id", "number"]), sets, runs, least)
             groups, links = groups.union(more_groups), links.union(more_links)
             deepest, done = max(deepest, level), wanted
-    least = similarity - 3.5 * math.sqrt(similarity * (1 - similarity) / SAMPLES)
     groups = groups.distinct().join(sets, "id").select("path", "id", "n", "samples")
     return map_groups(groups, "path", _compare_samples(least), "a long, b long").union(links)
 
