@@ -137,8 +137,10 @@ def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with pseudonyms for personal data; set the key in ``PSEUDONYM_KEY``."""
-    key = os.environ.get("PSEUDONYM_KEY", "unsafe default key")
+    """Every document with pseudonyms for personal data, under the secret key in ``PSEUDONYM_KEY``."""
+    key = os.environ.get("PSEUDONYM_KEY")
+    if not key:
+        raise ValueError("set PSEUDONYM_KEY to a secret: whoever knows the key can undo the pseudonyms")
     return pseudonyms.replace_personal_data(_table(spark, data_dir, "documents"), key)
 
 

@@ -1,10 +1,15 @@
 """Pseudonyms for personal data that keep each value's format.
 
-Card numbers that pass their check digit, international and national phone
-numbers, IPv4 addresses and dates in numbers or with English months are permuted within their format by a keyed Feistel network, so equal
-values stay equal in all documents, different ones stay different, and a card
-number still passes its check.  The names in e-mail addresses become keyed
-hashes.  Everything is built from SQL functions.
+Card numbers of known issuers that pass their check digit, international and
+national phone numbers, IPv4 addresses and dates in numbers or with English months
+are permuted within their format by a keyed Feistel network, so equal values stay
+equal in all documents, different ones stay different, and a card number still
+passes its check.  The names in e-mail addresses become keyed hashes.  Everything is
+built from SQL functions.
+
+Card numbers are written solid or in their issuer's groups.  Numbers inside a long
+row of other numbers are data, not cards or phone numbers, and stay.  Dates outside
+1900-01-01 to 2099-08-04 stay as well.
 """
 
 from __future__ import annotations
@@ -18,6 +23,21 @@ _YEAR, _MONTH, _DAY = "(?:19|20)[0-9]{2}", "(?:1[0-2]|0?[1-9])", "(?:3[01]|[12][
 _MONTH_NAME = (
     "(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?|Sep(?:tember)?|Oct(?:ober)?|Nov(?:ember)?|Dec(?:ember)?)"
 )
+#: So many numbers in a row, on one side of a number, make it part of a row of data.
+_ROW = 13
+_ROW_BEFORE = "[0-9]{1,6}[ -]" * _ROW
+_NOT_BEFORE_ROW = rf"(?!(?:[ -][0-9]{{1,6}}){{{_ROW}}})"
+#: First digits of card numbers, and the groups of digits in which they are written.
+_ISSUERS = [
+    ("4", (19,)),
+    ("4|5[1-5]|2[2-7]|35|6", (4, 4, 4, 4)),
+    ("3[47]", (4, 6, 5)),
+    ("3[0689]", (4, 6, 4)),
+    ("4", (13,)),
+]
+_CARD = "|".join(
+    f"(?={first})" + sign.join(f"[0-9]{{{n}}}" for n in groups) + "(?![0-9])" for first, groups in _ISSUERS for sign in ("", " ", "-")
+)
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}",
     "phone": r"\+[0-9]{1,3} ?(?:\([0-9]{2,4}\) ?)?[0-9]{2,4}(?:[ -]?[0-9]{2,4}){1,3}(?![0-9])",
@@ -25,16 +45,12 @@ PATTERNS = {
     "date": rf"(?<![0-9-]){_YEAR}(?<x>[./-])(?:0[1-9]|1[0-2])\k<x>(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
     rf"|(?<![0-9./-])(?:{_DAY}(?<y>[./-]){_MONTH}\k<y>|{_MONTH}(?<z>[/-]){_DAY}\k<z>){_YEAR}(?![0-9-])"
     rf"|(?<![0-9A-Za-z])(?:{_DAY} {_MONTH_NAME}|{_MONTH_NAME} {_DAY}),? {_YEAR}(?![0-9])",
+    "card": rf"(?<![0-9])(?=[2-6])(?<!{_ROW_BEFORE})(?:{_CARD}){_NOT_BEFORE_ROW}",
     "national": r"(?<![0-9])(?<![0-9]-)(?:1[ .-])?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])"
+    rf"{_NOT_BEFORE_ROW}(?<!{_ROW_BEFORE}[0-9]{{3}}[ -][0-9]{{3}}[ -][0-9]{{4}})"
     r"|(?<![0-9.,])(?<![0-9]-)\(?0[1-9](?:[ /)-]{0,2}[0-9]){7,10}(?![0-9]|[ -][0-9])",
-    "digits": r"(?<![0-9])[0-9][0-9 -]{11,}[0-9]",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
-#: Numbers of card length that start and end where a group of digits does, by their length.
-_CARDS = [rf"(?<![0-9])(?=([0-9](?:[ -]?[0-9]){{{n - 1}}})(?![0-9]))" for n in range(13, 20)]
-_ISSUED = "^(?:4(?:[0-9]{12}|[0-9]{15}|[0-9]{18})|(?:5[1-5]|2[2-7]|6[0-9])[0-9]{14}|3[47][0-9]{13}|3[068][0-9]{12})$"
-#: Stands before every pseudonym inside a row of digits, until they are counted.
-_MARK = "*"
 #: Dates from 1900-01-01 on that are permuted among themselves: 270 x 270 days.
 _DAYS = 270
 
@@ -90,10 +106,11 @@ def _digits_of(value: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
+    """NULL for a number that does not pass its check."""
     digits = _digits_of(value)
     payload = _permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
     check = F.pmod(F.lit(10) - F.pmod(luhn_sum(F.concat(payload, F.lit("0"))), F.lit(10)), F.lit(10))
-    return _refill(value, F.concat(payload, check.cast("string")))
+    return F.when(luhn_sum(digits) % 10 == 0, _refill(value, F.concat(payload, check.cast("string"))))
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -129,32 +146,6 @@ def _date(value: Column, key: str) -> Column:
     return F.when(number.between(0, _DAYS**2 - 1), F.call_function("date_format", F.date_add(first, moved.cast("int")), form))
 
 
-def _inside_digits(run: Column, key: str) -> Column:
-    """A row of digit groups with its cards, dates and phone numbers replaced, each after a ``_MARK``.
-
-    Where valid card numbers overlap, those of a known issuer go first.  Digits of
-    pseudonyms are letters until the end, so none is replaced twice.
-    """
-
-    def swap(text: Column, old: Column, new: Column) -> Column:
-        pattern = F.concat(F.lit("(?<![0-9])"), old, F.lit("(?![0-9])"))
-        return F.regexp_replace(text, pattern, F.concat(F.lit(_MARK), F.translate(new, "0123456789", "abcdefghij")))
-
-    numbers = F.flatten(F.array(*(F.regexp_extract_all(run, F.lit(card), F.lit(1)) for card in _CARDS)))
-    valid = F.filter(numbers, lambda c: luhn_sum(_digits_of(c)) % 10 == 0)
-    rank = lambda c: F.struct(~_digits_of(c).rlike(_ISSUED), F.length(_digits_of(c)) != 16, c.alias("card"))
-    cards = F.array_sort(F.array_distinct(F.transform(valid, rank)))
-    text = F.aggregate(cards, run, lambda text, c: swap(text, c["card"], _card(c["card"], key)))
-
-    def others(text: Column, kind: str, new) -> Column:
-        found = F.array_distinct(F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)))
-        return F.aggregate(found, text, lambda text, old: F.coalesce(swap(text, old, new(old, key)), text))
-
-    for kind, new in (("date", _date), ("national", _phone)):
-        text = F.get(F.transform(F.array(text), lambda text: others(text, kind, new)), F.lit(0))
-    return F.translate(text, "abcdefghij", "0123456789")
-
-
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one candidate; a candidate that is not valid stays as it is."""
     is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
@@ -169,10 +160,10 @@ def pseudonym(value: Column, key: str) -> Column:
     email = F.concat(F.lit("user-"), F.substring(name, 1, 12), F.lit("@"), F.get(address_parts, F.lit(1)))
     return (
         F.when(is_a("email"), email)
+        .when(is_a("card"), F.coalesce(_card(value, key), value))
         .when(is_a("phone") | is_a("national"), _phone(value, key))
         .when(is_a("ip"), ip)
         .when(is_a("date"), F.coalesce(_date(value, key), value))
-        .when(is_a("digits"), _inside_digits(value, key))
         .otherwise(value)
     )
 
@@ -182,14 +173,14 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     Equal values get equal pseudonyms under the same ``key``.  Text between the
     values is unchanged; NULL stays NULL with nothing replaced.  One row comes back
-    per input row, and other columns are ignored.
+    per input row, and other columns are ignored.  The work grows with the length of
+    a text, also where it is one long row of numbers.
     """
     found = docs.select("doc_id", "text", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("values"))
     changed = found.withColumn("pseudonyms", F.transform("values", lambda value: pseudonym(value, key)))
     gaps = F.split("text", ANY, -1)
-    joined = F.array_join(F.zip_with(gaps, "pseudonyms", lambda gap, new: F.concat(gap, F.coalesce(F.replace(new, F.lit(_MARK), F.lit("")), F.lit("")))), "")
-    marks = lambda new: F.length(F.regexp_replace(new, "[^*]", ""))
-    counts = F.zip_with("values", "pseudonyms", lambda old, new: F.greatest(marks(new), (old != new).cast("int")))
+    joined = F.array_join(F.zip_with(gaps, "pseudonyms", lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
+    counts = F.zip_with("values", "pseudonyms", lambda old, new: (old != new).cast("int"))
     n_replaced = F.aggregate(counts, F.lit(0), lambda total, n: total + n)
     return changed.select(
         "doc_id",
