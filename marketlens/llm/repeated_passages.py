@@ -6,8 +6,8 @@ the 64-bit hashes of the passages around them tell which are equal; fewer bits
 would confuse different passages around a frequent seed.  The words of every matched passage go, except in the
 document with the smallest ``doc_id``.
 
-Passages travel packed: one row holds all seeds that a piece of text sends to a
-bucket.  A passage that many documents of a piece share is settled there and
+Passages travel packed: one row holds all seeds that many pieces of text send to a
+bucket, so that rows stay few when both texts and buckets grow.  A passage that many documents of a piece share is settled there and
 sent once, so the most frequent passage costs a bucket one entry per piece.
 """
 
@@ -27,6 +27,8 @@ WINDOW = 13
 SEED = 5
 #: Words whose passages meet in one bucket, on average.
 BUCKET_WORDS = 500_000
+#: Passages that a task gathers before it sends them to the buckets.
+HELD_PASSAGES = 3_000_000
 
 _PACKED = "bucket int, docs binary, places binary, lengths binary, passages binary"
 _U = np.uint64
@@ -70,8 +72,9 @@ def _smallest_doc(keys: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return out
 
 
-def _pack(buckets: int):
+def _pack(buckets: int, held_passages: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
         for batch in batches:
             ids, tags = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "tag"))
             for texts in text_chunks(batch.column("text")):
@@ -88,48 +91,59 @@ def _pack(buckets: int):
                 starts = at - words.bounds[rows]
                 rows += texts.first_row
                 docs, tag = ids[rows], tags[rows]
-                yield from _rows(buckets, docs, tag, starts, seeds, passages)
+                repeated = docs > _smallest_doc(passages, docs)
+                if repeated.any():
+                    yield _settled(int(seeds[0] % _U(buckets)), docs, tag, starts, np.flatnonzero(repeated))
+                held.append(_seeds(buckets, docs, tag, starts, seeds, passages, np.flatnonzero(~repeated)))
+                if sum(len(h[-1]) for h in held) >= held_passages:
+                    yield _deal(held)
+                    held = []
+        if held:
+            yield _deal(held)
 
     return run
 
 
-def _rows(buckets, docs, tag, starts, seeds, passages) -> Iterator[pa.RecordBatch]:
-    repeated = docs > _smallest_doc(passages, docs)
-    packed: list[tuple] = []
-    at = np.flatnonzero(repeated)
-    if len(at):
-        new = np.ones(len(at), bool)
-        new[1:] = (np.diff(at) != 1) | (np.diff(starts[at]) != 1)
-        first, n = _runs(new, 0xFFFF)
-        known = at[first]
-        places = _place(tag[known], starts[known], n)
-        packed.append((int(seeds[0] % _U(buckets)), docs[known].tobytes(), places.tobytes(), None, None))
-    at = np.flatnonzero(~repeated)
+def _packed_rows(packed: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int32(), *[pa.binary()] * 4]
+    names = ["bucket", "docs", "places", "lengths", "passages"]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*packed), kinds)], names=names)
+
+
+def _settled(bucket: int, docs, tag, starts, at) -> pa.RecordBatch:
+    """The passages ``at`` that an earlier document of the same piece has, too."""
+    new = np.ones(len(at), bool)
+    new[1:] = (np.diff(at) != 1) | (np.diff(starts[at]) != 1)
+    first, n = _runs(new, 0xFFFF)
+    known = at[first]
+    return _packed_rows([(bucket, docs[known].tobytes(), _place(tag[known], starts[known], n).tobytes(), None, None)])
+
+
+def _seeds(buckets: int, docs, tag, starts, seeds, passages, at) -> tuple[np.ndarray, ...]:
+    """Bucket, document, place and number of passages of every seed, and all passages ``at``."""
     new = np.ones(len(at), bool)
     new[1:] = (np.diff(at) != 1) | (np.diff(starts[at]) != 1) | (seeds[at][1:] != seeds[at][:-1])
     first, n = _runs(new, 0xFF)
     head = at[first]
-    bucket = (seeds[head] % _U(buckets)).astype(np.int64)
+    places = _place(tag[head], starts[head], np.zeros(len(head), np.int64)) >> 16
+    return (seeds[head] % _U(buckets)).astype(np.int32), docs[head], places, n.astype(np.uint8), passages[at]
+
+
+def _deal(held: list[tuple]) -> pa.RecordBatch:
+    """One row for each bucket that the held seeds reach."""
+    bucket, docs, places, n, passages = (np.concatenate(c) for c in zip(*held))
     order = np.argsort(bucket, kind="stable")
+    first = np.cumsum(n, dtype=np.int64) - n
+    bucket, docs, places, n = bucket[order], docs[order], places[order], n[order]
     # Passages follow their seeds into bucket order.
-    moved = np.repeat(first[order] - (np.cumsum(n[order]) - n[order]), n[order]) + np.arange(len(at))
-    passages, n, head, bucket = passages[at][moved], n[order], head[order], bucket[order]
-    places = _place(tag[head], starts[head], np.zeros(len(head), np.int64))
+    ends = np.append(0, np.cumsum(n, dtype=np.int64))
+    passages = passages[np.repeat(first[order] - ends[:-1], n) + np.arange(len(passages))]
     edges = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else np.empty(0, int)
-    ends = np.append(0, np.cumsum(n))
-    for a, b in zip(edges, np.append(edges[1:], len(bucket))):
-        packed.append(
-            (
-                int(bucket[a]),
-                docs[head[a:b]].tobytes(),
-                (places[a:b] >> 16).tobytes(),
-                n[a:b].astype(np.uint8).tobytes(),
-                passages[ends[a] : ends[b]].tobytes(),
-            )
-        )
-    kinds = [pa.int32(), *[pa.binary()] * 4]
-    names = ["bucket", "docs", "places", "lengths", "passages"]
-    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*packed), kinds)], names=names)
+    packed = [
+        (int(bucket[a]), docs[a:b].tobytes(), places[a:b].tobytes(), n[a:b].tobytes(), passages[ends[a] : ends[b]].tobytes())
+        for a, b in zip(edges, np.append(edges[1:], len(bucket)))
+    ]
+    return _packed_rows(packed)
 
 
 def _join(column: pa.ChunkedArray, kind) -> np.ndarray:
@@ -218,7 +232,7 @@ def remove_repeats(docs: DataFrame, bucket_words: int = BUCKET_WORDS) -> DataFra
     )
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, math.ceil(size / 6 / bucket_words))
-    packed = rows.mapInArrow(_pack(buckets), _PACKED)
+    packed = rows.mapInArrow(_pack(buckets, HELD_PASSAGES), _PACKED)
     places = packed.groupBy("bucket").applyInArrow(_match, "doc_id long, place long")
     places = places.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     kept = rows.join(places, "doc_id", "left").mapInArrow(

@@ -3,6 +3,8 @@
 import re
 from collections import defaultdict
 
+import pyarrow as pa
+
 from marketlens.llm import decontamination, host_rules, repeated_passages
 from tests.llm.corpora import docs, odd_rows, prose
 
@@ -104,3 +106,12 @@ def test_different_passages_around_one_seed_stay(spark):
     texts = [f"w728 w14 w670 w30 w810 w112 w5 w147 {seed}", f"w383 w910 w58 w0 w715 w242 w443 w99 {seed}"]
     found = repeated_passages.remove_repeats(docs(spark, [(i, text, "a") for i, text in enumerate(texts)])).collect()
     assert {r.doc_id: r.kept_text for r in found} == dict(enumerate(texts))
+
+
+def test_many_pieces_of_text_send_one_row_to_a_bucket():
+    batches = [
+        pa.RecordBatch.from_pydict({"doc_id": [i], "tag": [i], "text": [prose(i, 500)]}) for i in range(40)
+    ]
+    packed = pa.Table.from_batches(repeated_passages._pack(7, 1_000_000)(iter(batches)))
+    assert sorted(packed["bucket"].to_pylist()) == list(range(7))
+    assert sum(len(p) // 8 for p in packed["passages"].to_pylist()) == 40 * (500 - 12)
