@@ -10,7 +10,7 @@ from marketlens.operators import reports, screens
 from marketlens.plans import bundles, jobs
 from marketlens.plans.adhoc import adhoc_query
 from marketlens.plans.cli import run
-from marketlens.sources.frames import union_ticker_frames
+from marketlens.sources.frames import read_ticker_folders, union_ticker_frames, write_ticker_folders
 from marketlens.sources.layers import scratch_dir
 from marketlens.sources.wide import ticker_from_prefix, wide_to_long
 
@@ -90,6 +90,15 @@ def test_union_fills_missing_columns(spark):
     assert out.where(F.col("open").isNull()).count() == 3
 
 
+def test_many_ticker_tables_are_stacked_in_one_scan(spark, tmp_path):
+    names = ["", "007", "A/B=c d", "NULL", *(f"T{i}" for i in range(40))]
+    bars = spark.createDataFrame([(float(i), n) for i, n in enumerate(names)] * 2, "close double, ticker string")
+    write_ticker_folders(bars, str(tmp_path / "tables"))
+    out = union_ticker_frames([read_ticker_folders(spark, str(tmp_path / "tables"), bars.drop("ticker").schema)])
+    assert sorted((r.close, r.ticker) for r in out.collect()) == sorted([(float(i), n) for i, n in enumerate(names)] * 2)
+    assert len(out._jdf.queryExecution().optimizedPlan().collectLeaves().toList().mkString("\n").splitlines()) == 1
+
+
 def test_max_drawdown_on_built_series(spark):
     from marketlens.operators.reports import max_drawdown
 
