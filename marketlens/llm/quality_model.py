@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from marketlens.llm.stored import stored
 from marketlens.llm.words import find_words, mix, row_sums, text_chunks
 
-#: Labelled documents used for training, at most; which ones depends on a hash of ``doc_id``.
-MAX_LABELLED = 50_000
+#: Labelled documents that are paired with each other, on average, unless there are few.
+BLOCK = 800
 #: Score at the boundary between the classes.
 BOUNDARY = 0.3
 
@@ -81,24 +81,25 @@ def text_features(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_features, "doc_id long, features array<float>")
 
 
-def preference_pairs(labelled: DataFrame, blocks: int = 64) -> DataFrame:
+def preference_pairs(labelled: DataFrame) -> DataFrame:
     """Feature differences, good minus bad, with ``won`` = 1, and their mirror images with 0.
 
     ``labelled`` has ``doc_id, label, features``.  Rows are dealt to blocks by hash.
     In a block, every document of the larger class meets one of the smaller, in
     turn, so pairs grow with the documents and not with their product.
     """
+    blocks = max(64, math.ceil(labelled.count() / BLOCK))
     row = F.struct(F.xxhash64("doc_id").alias("place"), "features")
     block = labelled.groupBy(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(blocks))).agg(
         F.sort_array(F.collect_list(F.when(F.col("label") == 1, row))).alias("good"),
         F.sort_array(F.collect_list(F.when(F.col("label") == 0, row))).alias("bad"),
     )
     block = block.filter("size(good) > 0 and size(bad) > 0")
-    pairs = block.select("good", "bad", F.explode(F.sequence(F.lit(0), F.greatest(F.size("good"), F.size("bad")) - 1)).alias("i"))
     difference = F.expr(
-        "zip_with(good[i % size(good)].features, bad[i % size(bad)].features, (g, b) -> cast(g - b as double))"
+        "explode(transform(sequence(0, greatest(size(good), size(bad)) - 1), i -> "
+        "zip_with(good[i % size(good)].features, bad[i % size(bad)].features, (g, b) -> cast(g - b as double))))"
     )
-    pairs = pairs.select(difference.alias("difference"), F.explode(F.array(F.lit(1.0), F.lit(0.0))).alias("won"))
+    pairs = block.select(difference.alias("difference")).select("difference", F.explode(F.array(F.lit(1.0), F.lit(0.0))).alias("won"))
     return pairs.withColumn("difference", F.expr("if(won = 1, difference, transform(difference, d -> -d))"))
 
 
@@ -123,18 +124,16 @@ def raw_score(weights: list[float]):
     return sum(F.get("features", F.lit(i)).cast("double") * w for i, w in enumerate(weights))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1, higher: better) and ``predicted`` for every row of ``docs``.
 
-    ``labels`` has ``doc_id`` and ``label`` (0 or 1); other labels are ignored.  At
-    most about ``max_labelled`` of them train the model.  Scores of ``BOUNDARY`` or
+    ``labels`` has ``doc_id`` and ``label`` (0 or 1); other labels are ignored.  All
+    of them train the model.  Scores of ``BOUNDARY`` or
     more, those above the quantile, predict 1.  Repeated rows score alike; an
     empty or NULL text has a score, too.
     """
     features = stored(text_features(docs), "quality-features")
     usable = labels.filter(F.col("label").isin(0, 1)).select(F.col("doc_id").cast("long"), F.col("label").cast("double"))
-    share = min(1.0, max_labelled / max(1, usable.count()))
-    usable = usable.filter(F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(1_000_000)) < share * 1_000_000)
     labelled = stored(features.join(usable, "doc_id"), "quality-labelled")
     weights, edge = fit_ranking(labelled)
     shift = math.log(BOUNDARY / (1 - BOUNDARY))

@@ -23,6 +23,14 @@ def test_ranking_separates_held_out_documents(spark):
     assert np.mean(held_out) > 0.95
 
 
+def test_all_labelled_documents_train_the_model(spark, monkeypatch):
+    rows = spark.range(60_000).selectExpr("id as doc_id", "concat('text ', id) as text", "cast(id % 2 as int) as label")
+    used = []
+    monkeypatch.setattr(quality_model, "fit_ranking", lambda labelled: used.append(labelled.count()) or ([0.0] * len(quality_model.FEATURES), 0.0))
+    quality_model.score_documents(rows.drop("label"), rows.drop("text"))
+    assert used == [60_000]
+
+
 def test_scores_without_labels(spark):
     labels = spark.createDataFrame([], "doc_id long, label int")
     assert quality_model.score_documents(docs(spark, odd_rows()), labels).count() == len(odd_rows())
