@@ -7,9 +7,12 @@ of similarity s stay together through a split with probability s; enough runs
 bring the chance that a pair is never compared below the wanted loss.
 
 A group that is still large after two splits is compared with one of its sets, the
-centre.  Sets close to the centre leave the group, linked to it.  Whatever could be
+centre: of about 64 sets, the one most like the others.  Any set would do, but around a
+set at the edge few are close, and a group of near-copies would be split again and again.
+Sets close to the centre leave the group, linked to it.  Whatever could be
 similar to one of them is not far from the centre either, so it is linked as well,
-and no pair is lost.  Only the rest is split further.  Its sets get further runs on
+and no pair is lost.  If nearly all sets of a group are linked, the few others are linked
+as well, and the group is done.  Only the rest is split further.  Its sets get further runs on
 fresh samples, as many as the deepest split asks for.
 
 Texts with equal sets are one class from the start.  Groups found by the runs
@@ -40,6 +43,10 @@ SMALL_GROUP = 500
 SPLITS = 2
 #: Share of samples that a set has in common with the centre of its group to leave the group.
 CLOSE = 0.8
+#: Sets of a large group, at least, among which its centre is chosen.
+CANDIDATES = 64
+#: Share of a large group that is linked to its centre from which on the whole group is.
+NEARLY_ALL = 0.95
 #: Sets on each side of a tile of exact comparisons.
 TILE = 500
 _HASH_BITS = 40
@@ -183,7 +190,28 @@ def _group(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     )
     rows = stored(rows.join(sizes.filter("size > 1"), "path"), name)
     small = rows.filter(F.col("size") <= SMALL_GROUP).select(F.xxhash64("size", "members").alias("path"), "id")
-    return small, rows.filter(F.col("size") > SMALL_GROUP).select("id", "tokens", "path", "least")
+    return small, rows.filter(F.col("size") > SMALL_GROUP).select("id", "tokens", "path", "least", "size")
+
+
+def most_alike(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Of each path in ``table(path, id, samples)``, the set whose samples agree most with those of the others."""
+    table = table.sort_by([("path", "ascending"), ("id", "ascending")]).combine_chunks()
+    paths = table["path"].to_numpy()
+    sampled = table["samples"].combine_chunks().flatten().to_numpy().reshape(-1, SAMPLES)
+    edges = np.flatnonzero(np.append(True, paths[1:] != paths[:-1])).tolist()
+    chosen = []
+    for a, b in zip(edges, [*edges[1:], len(paths)]):
+        chosen.append(a + int(np.argmax([(sampled[a:b] == one).sum() for one in sampled[a:b]])))
+    chosen = table.take(chosen).rename_columns(["path", "centre_id", "centre"])
+    yield from chosen.combine_chunks().to_batches()
+
+
+def _centres(rows: DataFrame, own: DataFrame) -> DataFrame:
+    """``path``, ``centre_id`` and the samples ``centre`` of a central set of every large group."""
+    every = F.greatest(F.floor(F.col("size") / CANDIDATES), F.lit(1))
+    some = rows.filter((F.col("id") == F.col("least")) | (F.pmod(F.xxhash64("path", "id"), every) == 0))
+    some = some.select("path", "id").join(own, "id").select("path", "id", "samples")
+    return map_groups(some, "path", most_alike, "path long, centre_id long, centre array<int>")
 
 
 def _leave_centre(rows: DataFrame, sets: DataFrame, least: float, name: str) -> tuple[DataFrame, DataFrame]:
@@ -193,16 +221,19 @@ def _leave_centre(rows: DataFrame, sets: DataFrame, least: float, name: str) ->
     the set and a close one plus between that one and the centre.  So a set that is
     similar to a close one agrees with the centre in ``CLOSE + least - 1`` of them.
     Sets with fewer shingles than samples may agree in half of ``least`` only; they and
-    sets that could be similar to them leave the group if all samples agree.
+    sets that could be similar to them leave the group if all samples agree.  A group whose sets are
+    nearly all linked leaves as a whole, with links for the others.
     """
     own = sets.select("id", "n", "samples")
-    centres = rows.select("path", "least").distinct().join(own.select(F.col("id").alias("least"), F.col("samples").alias("centre")), "least")
     agree = F.aggregate(F.zip_with("samples", "centre", lambda a, b: (a == b).cast("int")), F.lit(0), lambda total, x: total + x) / SAMPLES
-    compared = rows.join(own, "id").join(centres.select("path", "centre"), "path")
-    compared = stored(compared.select("id", "tokens", "path", "least", "n", agree.alias("agree")), name)
-    links = compared.filter(F.col("agree") >= min(CLOSE + least - 1, least / 2)).select(F.col("id").alias("a"), F.col("least").alias("b"))
+    compared = rows.join(own, "id").join(_centres(rows, own), "path")
+    compared = stored(compared.select("id", "tokens", "path", "centre_id", "n", agree.alias("agree")), name)
+    linked = F.col("agree") >= min(CLOSE + least - 1, least / 2)
+    whole = compared.groupBy("path").agg(F.avg(linked.cast("int")).alias("share")).filter(F.col("share") >= NEARLY_ALL)
+    links = compared.filter(linked).union(compared.filter(~linked).join(whole, "path", "left_semi").select(*compared.columns))
+    links = links.select(F.col("id").alias("a"), F.col("centre_id").alias("b"))
     close = (F.col("agree") == 1) | ((F.col("agree") >= CLOSE) & (F.col("n") * CLOSE >= SAMPLES))
-    return links, compared.filter(~close).select("id", "tokens", "path")
+    return links, compared.filter(~close).join(whole, "path", "left_anti").select("id", "tokens", "path")
 
 
 def _split(sampled: DataFrame, sets: DataFrame, runs: int, least: float) -> tuple[DataFrame, DataFrame, DataFrame | None, int]:

@@ -53,6 +53,20 @@ def test_pairs_in_groups_that_take_many_splits_are_found(spark, monkeypatch):
     assert found.count() >= 2 * 299
 
 
+def test_near_copies_leave_their_group_whatever_its_smallest_id(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "SMALL_GROUP", 20)
+    words, rows, further = prose(7, 200).split(), [], []
+    for copy in range(100):
+        changed = list(words)
+        for place in range(copy % 4 if copy else 8):  # the first one is far from most others
+            changed[(7 * copy + 23 * place) % 200] = f"x{copy}"
+        rows.append((copy, " ".join(changed), "a"))
+    monkeypatch.setattr(similar_sets, "further_runs", lambda *asked: further.append(asked) or 0)
+    found = {r.doc_id: (r.class_id, r.n_links) for r in similar_sets.join_similar(docs(spark, rows)).collect()}
+    assert found == _expected(rows)
+    assert not further
+
+
 def test_one_of_equal_rows_stays(spark):
     rows = [(1, prose(1, 40), "a"), (1, prose(1, 40), "a"), (2, prose(1, 40), "a"), (3, prose(3, 40), "b")]
     kept = similar_sets.keep_one_of_each(docs(spark, rows))
